@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.operators.features import FEATURES
 from ledgerhawk.operators.sequential import DEFAULT_BLOCK_ROWS, account_scan
+from ledgerhawk.operators.split_payments import split_payment_columns
 
 EPS = 1e-6
 
@@ -24,12 +25,6 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _window_values(field: str, w: int, current: str) -> Column:
-    """Values of ``field`` over the last ``w`` rows ending at the current row."""
-    prev = F.transform(F.slice(F.col("_trail"), -(w - 1), w - 1), lambda r: r.getField(field).cast("double"))
-    return F.concat(prev, F.array(F.col(current).cast("double")))
-
-
 def smurfing_flags(features: DataFrame, window_size: int = 5, min_tx_count: int = 3,
                    max_mean_gap: float = 2.0, drain_threshold: float = 0.80,
                    full_drain: float = 0.95, max_cv: float = 0.3, key: str = "nameorig",
@@ -43,34 +38,17 @@ def smurfing_flags(features: DataFrame, window_size: int = 5, min_tx_count: int
     ``drain_threshold`` (b: the first window row's old balance, 1 if not
     positive) and either cv = population deviation / (mean + 1e-6) is below
     ``max_cv`` or drain reaches ``full_drain``.  drain and cv are reported
-    for the largest window that meets the rule.
+    for the largest window that meets the rule.  This form reads given
+    gaps; ``features.payment_features(with_split_flags=True)`` derives the
+    same flags inside the velocity scan.
     """
     scanned = account_scan(features, key=key, trail_n=window_size - 1,
                            trail_cols=["amount", "time_since_last", "oldbalanceorg"],
                            block_rows=block_rows)
-    have = F.size("_trail") + 1
-    best_drain = F.lit(None).cast("double")
-    best_cv = F.lit(None).cast("double")
-    any_hit = F.lit(False)
-    for w in range(min_tx_count, window_size + 1):
-        amts = _window_values("amount", w, "amount")
-        gaps = _window_values("time_since_last", w, "time_since_last")
-        first_bal = (F.try_element_at(F.col("_trail"), F.lit(-(w - 1))).getField("oldbalanceorg")
-                     if w > 1 else F.col("oldbalanceorg"))
-        b = F.when(first_bal > 0, first_bal).otherwise(F.lit(1.0))
-        total = _sum(amts)
-        mean = total / w
-        var = F.aggregate(amts, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / w
-        drain = total / (b + EPS)
-        cv = F.sqrt(var) / (mean + EPS)
-        hit = ((have >= w) & (_sum(gaps) / w <= max_mean_gap) & (drain >= drain_threshold)
-               & ((cv < max_cv) | (drain >= full_drain)))
-        hit = F.coalesce(hit, F.lit(False))
-        any_hit = any_hit | hit
-        best_drain = F.when(hit, drain).otherwise(best_drain)
-        best_cv = F.when(hit, cv).otherwise(best_cv)
-    return scanned.select("txn_id", key, any_hit.alias("smurfing_flag"),
-                          best_drain.alias("drain"), best_cv.alias("cv"))
+    flag, drain, cv = split_payment_columns(
+        F.col("_trail"), F.col("amount"), F.col("time_since_last"), F.col("oldbalanceorg"), window_size,
+        min_tx_count, max_mean_gap, drain_threshold, full_drain, max_cv)
+    return scanned.select("txn_id", key, flag.alias("smurfing_flag"), drain.alias("drain"), cv.alias("cv"))
 
 
 def rolling_stats(features: DataFrame, n: int = 5, key: str = "nameorig",

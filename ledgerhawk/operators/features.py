@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.columns import clip, finite_or, is_finite
 from ledgerhawk.operators.sequential import DEFAULT_BLOCK_ROWS, account_scan
+from ledgerhawk.operators.split_payments import gapped_history, split_payment_columns
 
 # The 18 payment model features, in model order.
 FEATURES = [
@@ -110,33 +111,44 @@ def balance_ratios(df: DataFrame) -> DataFrame:
     })
 
 
-def account_velocity(df: DataFrame, key: str = "nameorig",
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def account_velocity(df: DataFrame, key: str = "nameorig", block_rows: int = DEFAULT_BLOCK_ROWS,
+                     with_split_flags: bool = False) -> DataFrame:
     """Running count, sum and gap per sender, current row included.
 
     Adds tx_count_cumul = ln(1 + n), amount_cumul = ln(1 + max(0, s)),
     amt_vs_avg = amount / (s / n + 1e-6), time_since_last (48 for an
     account's first row, clipped to [0, 96]) and the raw ``tx_count``.
+    With ``with_split_flags`` the same scan keeps the previous five rows
+    and also adds ``smurfing_flag``, ``drain`` and ``cv``.
     """
-    scanned = account_scan(df, key=key, sum_cols=["amount"], trail_n=1, trail_cols=["step"],
+    trail_n = 5 if with_split_flags else 1
+    cols = ["step", "amount", "oldbalanceorg"] if with_split_flags else ["step"]
+    scanned = account_scan(df, key=key, sum_cols=["amount"], trail_n=trail_n, trail_cols=cols,
                            block_rows=block_rows)
     n = F.col("_n").cast("double")
     s = F.col("_sum_amount")
     prev_step = F.try_element_at(F.col("_trail"), F.lit(-1)).getField("step")
     gap = F.when(F.size("_trail") == 0, F.lit(FIRST_GAP)).otherwise(
         clip((F.col("step") - prev_step).cast("double"), 0.0, MAX_GAP))
-    return (scanned.withColumns({
+    out = scanned.withColumns({
         "tx_count": F.col("_n"),
         "tx_count_cumul": F.log1p(n),
         "amount_cumul": F.log1p(F.greatest(s, F.lit(0.0))),
         "amt_vs_avg": F.col("amount") / (s / n + EPS),
         "time_since_last": gap,
-    }).drop("_n", "_sum_amount", "_trail"))
-
-
-def payment_features(clean: DataFrame, key: str = "nameorig",
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The 18 model features per clean payment, plus ids and the label."""
+    })
+    if with_split_flags:
+        history = gapped_history(F.col("_trail"), 4)
+        flag, drain, cv = split_payment_columns(history, F.col("amount"), F.col("time_since_last"),
+                                                F.col("oldbalanceorg"))
+        out = out.withColumns({"smurfing_flag": flag, "drain": drain, "cv": cv})
+    return out.drop("_n", "_sum_amount", "_trail")
+
+
+def payment_features(clean: DataFrame, key: str = "nameorig", block_rows: int = DEFAULT_BLOCK_ROWS,
+                     with_split_flags: bool = False) -> DataFrame:
+    """The 18 model features per clean payment, plus ids and the label
+    (and the split-payment flag columns when asked for)."""
     d = clean.select("txn_id", "nameorig", "step", "type", "amount",
                      *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MONEY_COLUMNS[1:]],
                      "isfraud")
@@ -144,13 +156,14 @@ def payment_features(clean: DataFrame, key: str = "nameorig",
     d = balance_errors(d)
     d = encode_type(d)
     d = balance_ratios(d)
-    d = account_velocity(d, key=key, block_rows=block_rows)
+    d = account_velocity(d, key=key, block_rows=block_rows, with_split_flags=with_split_flags)
+    extra = ["smurfing_flag", "drain", "cv"] if with_split_flags else []
     return d.select("txn_id", "nameorig", "step", "amount", "oldbalanceorg", "newbalanceorig",
                     "oldbalancedest", "newbalancedest", "hour", "dayofweek", "is_weekend",
                     "errorbalanceorig", "errorbalancedest", "has_balance_mismatch",
                     "is_payment", "is_transfer", "tx_count_cumul", "amount_cumul", "amt_vs_avg",
                     "time_since_last", "amt_to_bal_ratio", "balance_velocity", "isfraud",
-                    "tx_count")
+                    "tx_count", *extra)
 
 
 def cold_start_velocity(df: DataFrame) -> DataFrame:

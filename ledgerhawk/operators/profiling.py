@@ -75,26 +75,25 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 
 def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair in one aggregate; null for a
-    constant column, 1 on the diagonal otherwise."""
+    """Pearson r for every ordered pair; null where a column is constant.
+
+    MLlib's ``Correlation`` folds all rows into one Gram matrix with a tree
+    aggregate, a single pass whatever the number of pairs.  Rows with a
+    null in any column are left out.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.var_pop(F.col(a).cast("double")).alias(f"_v{i}"))
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(cols[j]).cast("double")).alias(f"_c{i}_{j}"))
-    agg = df.agg(*aggs)
-    entries = []
+    vec = VectorAssembler(inputCols=cols, outputCol="_vec", handleInvalid="skip").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    matrix = Correlation.corr(vec, "_vec", "pearson").collect()[0][0].toArray()
+    rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            const = (F.col(f"_v{i}") == 0) | F.col(f"_v{i}").isNull() | (F.col(f"_v{j}") == 0) | F.col(f"_v{j}").isNull()
-            if i == j:
-                r: Column = F.lit(1.0)
-            else:
-                r = F.col(f"_c{min(i, j)}_{max(i, j)}")
-            entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                    F.when(const, F.lit(None).cast("double")).otherwise(r).alias("r")))
-    return agg.select(F.inline(F.array(*entries)))
+            r = float(matrix[i][j])
+            rows.append((a, b, None if r != r else (1.0 if i == j else r)))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
 
 
 def log_histogram(df: DataFrame, col: str, by: str, bins: int = 100) -> DataFrame:

@@ -50,9 +50,7 @@ def split_payment_audit(spark: SparkSession, data_dir: str, parts: int = 5) -> D
     """Per original fraud: whether any of its parts is flagged, and the
     share of frauds that no part reveals."""
     built = split_frauds(pay.clean(spark, data_dir), parts)
-    feats = ft.payment_features(built.drop("origin")).select("txn_id", "nameorig", "step", "amount",
-                                                             "oldbalanceorg", "time_since_last")
-    flags = aw.smurfing_flags(feats).select("txn_id", "smurfing_flag")
+    flags = ft.payment_features(built.drop("origin"), with_split_flags=True).select("txn_id", "smurfing_flag")
     tagged = built.where(F.col("origin").isNotNull()).select("txn_id", "origin").join(flags, "txn_id")
     per = tagged.groupBy(F.col("origin").alias("txn_id")).agg(
         F.max(F.col("smurfing_flag").cast("int")).alias("caught"))
@@ -95,8 +93,6 @@ def append_drain_bursts(clean: DataFrame, accounts: int = 500, min_balance: floa
 def account_drain_audit(spark: SparkSession, data_dir: str, accounts: int = 500) -> DataFrame:
     """Per chosen account: how many of its five added transfers are flagged."""
     built, added = append_drain_bursts(pay.clean(spark, data_dir), accounts)
-    feats = ft.payment_features(built).select("txn_id", "nameorig", "step", "amount", "oldbalanceorg",
-                                              "time_since_last")
-    flags = aw.smurfing_flags(feats).select("txn_id", "smurfing_flag")
+    flags = ft.payment_features(built, with_split_flags=True).select("txn_id", "smurfing_flag")
     return added.join(flags, "txn_id").groupBy("nameorig").agg(
         F.sum(F.col("smurfing_flag").cast("int")).cast("int").alias("flagged"))

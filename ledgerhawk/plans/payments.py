@@ -76,9 +76,14 @@ def mask_leaky_features(spark: SparkSession, data_dir: str, mode: str = "zero")
     return ft.mask_leaky(build_payment_features(spark, data_dir), mode=mode)
 
 
+def features_with_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table plus split-payment flags, from one ordered scan."""
+    return ft.payment_features(clean(spark, data_dir), with_split_flags=True)
+
+
 def smurfing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split-payment flags per transaction."""
-    return aw.smurfing_flags(build_payment_features(spark, data_dir))
+    return features_with_flags(spark, data_dir).select("txn_id", "nameorig", "smurfing_flag", "drain", "cv")
 
 
 def drained_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +92,7 @@ def drained_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sender with at least one flagged payment: flagged rows,
     the flagged amount, the largest drain ratio and the step range.
     """
-    feats = build_payment_features(spark, data_dir)
-    flags = aw.smurfing_flags(feats).where("smurfing_flag")
-    flagged = flags.join(feats.select("txn_id", "step", "amount"), "txn_id")
+    flagged = features_with_flags(spark, data_dir).where("smurfing_flag")
     return (flagged.groupBy("nameorig")
             .agg(F.count(F.lit(1)).alias("flagged_rows"),
                  F.sum("amount").alias("flagged_amount"),
