@@ -98,15 +98,15 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 
 def loss_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log loss after each boosting round on train and test; MLlib's
-    logistic loss is twice the log loss, so it is halved."""
+    """Unweighted log loss after each boosting round on train and test;
+    MLlib's logistic loss is twice the log loss, so it is halved."""
     m = modelling_frame(spark, data_dir)
     model = _fit_split(m, "gbt")
     asm, gbt = model.stages[0], model.stages[-1]
 
     def losses(part: str) -> list[float]:
-        d = asm.transform(m.where(F.col("split") == part).select(*ft.FEATURES,
-                                                                  F.col("isfraud").cast("double").alias("isfraud")))
+        d = asm.transform(m.where(F.col("split") == part).select(
+            *ft.FEATURES, F.col("isfraud").cast("double").alias("isfraud"), F.lit(1.0).alias("_w")))
         return [x / 2 for x in gbt.evaluateEachIteration(d)]
 
     tr, te = losses("train"), losses("test")
