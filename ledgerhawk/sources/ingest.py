@@ -8,9 +8,10 @@ transaction and sends every rejected row to a quarantine table with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.columns import PAYMENT_TYPES, is_finite, normalise_type
@@ -41,7 +42,16 @@ def rejection_reason():
             .when(F.col("isFraud").isNull(), F.lit("missing_label")))
 
 
-def collapse_redeliveries(raw: DataFrame) -> DataFrame:
+def content_key() -> Column:
+    """A digest of a raw row's content (every column but the ids).
+
+    Redelivered copies share it; the stream ingest keeps it with each kept
+    row to recognise copies that arrive in a later batch.
+    """
+    return F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
+
+
+def collapse_redeliveries(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per distinct content, keeping the smallest ``txn_id``.
 
     Grouping treats nulls as equal and all NaNs as one value, which is the
@@ -49,26 +59,30 @@ def collapse_redeliveries(raw: DataFrame) -> DataFrame:
     grouping key holds every column, so no single account concentrates the
     shuffle.
     """
-    return (raw.groupBy(*CONTENT_COLUMNS)
+    return (raw.groupBy(*CONTENT_COLUMNS, *carry)
             .agg(F.min("txn_id").alias("txn_id"),
                  F.min_by("arrived_at", "txn_id").alias("arrived_at"),
                  F.count(F.lit(1)).alias("_copies")))
 
 
-def clean_payments(raw: DataFrame) -> IngestResult:
-    """Normalise, reject and de-duplicate raw payments."""
+def clean_payments(raw: DataFrame, carry: Sequence[str] = ()) -> IngestResult:
+    """Normalise, reject and de-duplicate raw payments.
+
+    ``carry`` names extra columns that depend only on a row's content (such
+    as ``content_key()``); they are kept on the clean rows.
+    """
     tagged = raw.withColumn("_reason", rejection_reason())
     quarantine = (tagged.where(F.col("_reason").isNotNull())
                   .select("txn_id", F.col("_reason").alias("reason"), *CONTENT_COLUMNS, "arrived_at"))
     usable = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    grouped = collapse_redeliveries(usable)
+    grouped = collapse_redeliveries(usable, carry)
     clean = grouped.select(
         "txn_id", "step", normalise_type("type").alias("type"), "amount",
         F.col("nameOrig").alias("nameorig"), F.col("oldbalanceOrg").alias("oldbalanceorg"),
         F.col("newbalanceOrig").alias("newbalanceorig"), F.col("nameDest").alias("namedest"),
         F.col("oldbalanceDest").alias("oldbalancedest"), F.col("newbalanceDest").alias("newbalancedest"),
         F.col("isFraud").alias("isfraud"), F.col("isFlaggedFraud").alias("isflaggedfraud"),
-        "arrived_at")
+        "arrived_at", *carry)
     redeliveries = grouped.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("removed_redeliveries"),
         F.count(F.lit(1)).alias("kept_rows"))
