@@ -19,7 +19,7 @@ from ledgerhawk.streaming.layout import StreamLayout, stream_source, stream_layo
 
 
 def read_decision_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(DETECTION_RESULTS_SCHEMA)
+    reader = spark.readStream.schema(DETECTION_RESULTS_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
