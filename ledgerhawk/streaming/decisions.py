@@ -17,6 +17,15 @@ from ledgerhawk.operators import history as hs
 from ledgerhawk.sources.tables import DETECTION_RESULTS_SCHEMA, table_path
 from ledgerhawk.streaming.layout import StreamLayout, stream_source, stream_layout
 
+# What the stream must end with: rows per UTC date and label, all rows
+# (retried duplicates included) counted once.
+DECISION_COUNT_STREAM_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us("timestamp") / 86400000000) AS INTEGER) AS date,
+       decision, count(*) AS n
+FROM detection_results
+GROUP BY 1, 2
+"""
+
 
 def read_decision_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(DETECTION_RESULTS_SCHEMA).option("recursiveFileLookup", "true")
