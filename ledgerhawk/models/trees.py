@@ -2,7 +2,7 @@
 
 Class imbalance is handled with a weight column (positive weight
 negatives / positives for boosting, balanced weights for the forest), the
-weights come from one aggregate.  Presets keep the reference sizes; the
+weights come from one aggregate.  Full presets keep full training sizes; the
 jobs use small presets so that repeated refits stay quick.
 """
 
