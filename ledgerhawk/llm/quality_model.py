@@ -3,8 +3,8 @@
 The model is an interpolated modified Kneser-Ney n-gram model over characters.
 Characters fall into 32 symbols, so all runs of ORDER symbols fit a table of
 ``32 ** ORDER`` probabilities whatever the size of the corpus. Counts are
-gathered from every trusted document, and the probabilities come from joins
-of the n-gram, context and lower-order counts, sharded by context.
+gathered from every trusted document, and each order's discounted shares come
+from a join of n-gram with context counts, sharded by context.
 
 A document is rejected if its perplexity exceeds a high quantile of the trusted
 documents' perplexities in its language. The mean over a short text scatters
@@ -67,44 +67,50 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def probabilities(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """``gram``, its count ``n`` and ``p``, its last symbol's probability after the others, for every possible gram.
-
-    Orders below the highest count distinct left neighbours. Discounts for
-    counts of 1, 2 and more follow from how many grams occur 1 to 4 times.
-    """
-    context = F.shiftright("gram", SYMBOL_BITS)
-    shorter = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * (order - 1)) - 1)
-    every = counts.sparkSession.range(1 << SYMBOL_BITS * order).withColumnRenamed("id", "gram")
-    if order == 1:
-        lower = every.where("gram = 0").withColumn("p", F.lit(2.0 ** -SYMBOL_BITS))
-    else:
-        lower = probabilities(counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), order - 1)
-    ones, twos, threes, fours = (counts.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first())
+def _level(counts: DataFrame) -> tuple[np.ndarray, ...]:
+    """Grams with their discounted shares of their contexts, and contexts with the mass left to lower orders."""
+    ones, twos, threes, fours = counts.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
     rate = ones / (ones + 2 * twos) if ones else 0.0
     # Kept inside these bounds, so that every context leaves something to lower orders.
     cuts = [min(0.9 * i, max(0.1, i - (i + 1) * rate * more / here)) if here and ones else 0.5
             for i, here, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).when(F.col("n") > 2, cuts[2]).otherwise(0.0)
-    held = counts.withColumn("cut", cut)
-    contexts = held.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
-    joined = (every.join(held, "gram", "left").withColumn("context", context).withColumn("shorter", shorter)
-              .join(contexts, "context", "left")
-              .join(lower.select(F.col("gram").alias("shorter"), F.col("p").alias("lower")), "shorter"))
-    own = F.coalesce((F.col("n") - F.col("cut")) / F.col("total"), F.lit(0.0))
-    left = F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0))
-    return joined.select("gram", "n", (own + left * F.col("lower")).alias("p"))
+    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+    held = counts.select("gram", "n", cut.alias("cut"), F.shiftright("gram", SYMBOL_BITS).alias("context"))
+    contexts = held.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
+    shares = held.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"))
+    return tuple(column.to_numpy() for frame in (shares, contexts.select("context", "left")) for column in frame.toArrow().columns)
+
+
+def probabilities(counts: DataFrame) -> np.ndarray:
+    """For every possible gram the probability of its last symbol after the others.
+
+    Orders below the highest count distinct left neighbours. Discounts for
+    counts of 1, 2 and more follow from how many grams occur 1 to 4 times.
+    """
+    p = np.full(1, 2.0 ** -SYMBOL_BITS)
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
+        levels.append(levels[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
+    for order, level in enumerate(reversed(levels), 1):
+        gram, own, context, left = _level(level)
+        rest = np.ones(1 << SYMBOL_BITS * (order - 1))
+        rest[context] = left
+        lower = np.tile(p, 1 << SYMBOL_BITS) if order > 1 else np.repeat(p, 1 << SYMBOL_BITS)
+        p = np.repeat(rest, 1 << SYMBOL_BITS) * lower
+        p[gram] += own
+    return p
 
 
 class Model:
     """The cost of every gram, a negative log probability, and how far costs scatter in trusted text."""
 
     def __init__(self, texts: DataFrame) -> None:
-        table = probabilities(gram_counts(texts)).toPandas()
-        self.cost = np.empty(len(table), np.float32)
-        self.cost[table["gram"]] = -np.log(np.maximum(table["p"], 1e-12))
-        n, cost = table["n"].fillna(0), self.cost[table["gram"]]
-        self.spread = float(np.sqrt(np.average((cost - np.average(cost, weights=n)) ** 2, weights=n))) if n.any() else 0.0
+        counts = cut_lineage(gram_counts(texts))
+        self.cost = -np.log(probabilities(counts)).astype(np.float32)
+        gram, n = (column.to_numpy() for column in counts.select("gram", "n").toArrow().columns)
+        cost = self.cost[gram]
+        self.spread = float(np.sqrt(np.average((cost - np.average(cost, weights=n)) ** 2, weights=n))) if len(n) else 0.0
 
     def score(self, text: str | None) -> tuple[float, float]:
         """Perplexity of a text, and the factor that three standard errors make."""
@@ -127,11 +133,11 @@ def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_c
     alike.
     """
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    known = cut_lineage(docs.join(ids, id_col, "left_semi").select(text_col, lang_col))
-    model = docs.sparkSession.sparkContext.broadcast(Model(known.select(text_col)))
+    model = docs.sparkSession.sparkContext.broadcast(Model(docs.join(ids, id_col, "left_semi").select(text_col)))
     score = F.udf(lambda text: model.value.score(text), "struct<perplexity:double,factor:double>", useArrow=True)
-    scored = (known.where(F.length(text_col) > 0).select(F.col(lang_col).alias("_lang"), score(text_col).alias("s"))
-              .select("_lang", (F.col("s.perplexity") / F.col("s.factor")).alias("least")))
+    scored = cut_lineage(
+        docs.where(F.length(text_col) > 0).select(id_col, F.col(lang_col).alias("_lang"), score(text_col).alias("s"))
+        .join(ids, id_col, "left_semi").select("_lang", (F.col("s.perplexity") / F.col("s.factor")).alias("least")))
     quantile = F.percentile_approx("least", F.lit(QUANTILE), F.lit(10_000)) * (1 + SLACK)
     by_lang = (scored.where("_lang is not null").groupBy("_lang").agg(quantile.alias("_own"), F.count("*").alias("n"))
                .orderBy(F.desc("n"), "_lang").limit(MAX_LANGUAGES).drop("n"))

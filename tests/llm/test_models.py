@@ -37,10 +37,10 @@ def test_codewords_differ(n):
 
 def test_probabilities_sum_to_one(spark):
     counts = quality_model.gram_counts(spark.createDataFrame([(prose(i, 50),) for i in range(9)] + [(None,)], "text string"))
-    table = quality_model.probabilities(counts).toPandas().sort_values("gram")
-    sums = table["p"].to_numpy().reshape(-1, 1 << quality_model.SYMBOL_BITS).sum(axis=1)
-    assert np.allclose(sums, 1)
-    assert table["p"].min() > 0
+    p = quality_model.probabilities(counts)
+    assert len(p) == 1 << quality_model.SYMBOL_BITS * quality_model.ORDER
+    assert np.allclose(p.reshape(-1, 1 << quality_model.SYMBOL_BITS).sum(axis=1), 1)
+    assert p.min() > 0
 
 
 def test_quality_model_rejects_noise(spark, odd_docs, no_docs):
