@@ -1,126 +1,72 @@
-"""Exact, linearly interpolated percentiles that scale.
+"""Exact, linearly interpolated percentiles at every size.
 
-Spark's ``percentile`` aggregate is exact but keeps every distinct value of
-a group in one task's memory.  That is fine for a few million values and
-hopeless for billions, so ``exact_percentiles`` picks one of two exact
-plans after counting the groups:
+One plan serves small and large data. Rows are counted per distinct value, so
+ties shrink to one row before anything is ordered. The distinct values are
+dealt into ordered ranges of even size; the counts of earlier ranges, a small
+table, turn a running total inside each range into the rank in the whole
+group. No task sees more than its own range, and a small group beside a huge
+one gets its own ranks.
 
-* small groups: the ``percentile`` aggregate;
-* large groups: a mergeable ``percentile_approx`` sketch brackets each
-  wanted rank within a narrow value range [lo, hi] (its rank error is at
-  most n / accuracy), one aggregate counts the values below each lo, and
-  only the few values inside each bracket are sorted to read off the exact
-  order statistics.
-
-Both plans give the value at position (n - 1) p of the sorted values,
+The result is the value at position (n - 1) p of the sorted values,
 interpolated linearly between neighbours, as DuckDB's ``quantile_cont``.
-Groups (``by``) must be few (labels, types, column names); the per-group
-brackets are small, collected tables.
+Groups (``by``) must be few (labels, types, column names).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-SMALL_GROUP_ROWS = 5_000_000
-SKETCH_ACCURACY = 100_000
-
-
-def _key(row, by):
-    return tuple(row[b] for b in by)
-
 
-def _match(by: Sequence[str], key: tuple) -> Column:
-    cond = F.lit(True)
-    for b, v in zip(by, key):
-        cond = cond & (F.col(b).isNull() if v is None else (F.col(b) == F.lit(v)))
-    return cond
+from ledgerhawk.session import cut_lineage
 
 
-def exact_percentiles(df: DataFrame, col: str | Column, probs: Sequence[float],
-                      by: Sequence[str] = (), small_rows: int = SMALL_GROUP_ROWS,
-                      accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def exact_percentiles(df: DataFrame, col: str | Column, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact interpolated percentiles of ``col`` per group.
 
     Null and NaN values are ignored.  Returns ``by`` columns, ``p`` and
     ``value``; a group without values is absent.
     """
-    by = list(by)
-    probs = [float(p) for p in probs]
+    keys = [f"_by{i}" for i in range(len(by))]
     v = F.col(col) if isinstance(col, str) else col
-    base = df.select(*[F.col(b) for b in by], v.cast("double").alias("_v")).where(
+    values = df.select(*[F.col(b).alias(k) for b, k in zip(by, keys)], v.cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    spark = df.sparkSession
-    counts = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).collect()
-    if not counts:
-        schema = T.StructType([*[df.select(b).schema.fields[0] for b in by],
-                               T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())])
-        return spark.createDataFrame([], schema)
-    largest = max(r["_n"] for r in counts)
-    if largest <= small_rows:
-        agg = base.groupBy(*by).agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"))
-        return agg.select(*by, F.posexplode("_q").alias("_i", "value")).select(
-            *by, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"), "value")
-    return _bracketed(base, by, probs, counts, accuracy)
-
-
-def _bracketed(base: DataFrame, by: list[str], probs: list[float], counts, accuracy: int) -> DataFrame:
-    spark = base.sparkSession
-    margin = 4.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    sketch = base.groupBy(*by).agg(
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias("_q")).collect()
-    n_of = {_key(r, by): r["_n"] for r in counts}
-    brackets = []
-    for r in sketch:
-        key = _key(r, by)
-        n = n_of[key]
-        for i, p in enumerate(probs):
-            pos = (n - 1) * p
-            k0, k1 = math.floor(pos), math.ceil(pos)
-            brackets.append((key, i, p, float(r["_q"][i]), float(r["_q"][i + len(probs)]), k0, k1, pos - k0))
-    below_exprs = [F.count_if(_match(by, key) & (F.col("_v") < F.lit(lo))).alias(f"_b{j}")
-                   for j, (key, _, _, lo, _, _, _, _) in enumerate(brackets)]
-    below = base.agg(*below_exprs).collect()[0]
-    rows = []
-    for j, (key, i, p, lo, hi, k0, k1, frac) in enumerate(brackets):
-        nb = below[f"_b{j}"]
-        rows.append((*key, j, p, lo, hi, k0 - nb + 1, k1 - nb + 1, frac))
-    fields = [base.select(b).schema.fields[0] for b in by] + [
-        T.StructField("_j", T.IntegerType()), T.StructField("p", T.DoubleType()),
-        T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType()),
-        T.StructField("_r0", T.LongType()), T.StructField("_r1", T.LongType()),
-        T.StructField("_frac", T.DoubleType())]
-    bt = spark.createDataFrame(rows, T.StructType(fields))
-    cond = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    for b in by:
-        cond = cond & (base[b].eqNullSafe(bt[b]))
-    cand = base.alias("b").join(F.broadcast(bt.alias("t")), cond).select(
-        *[F.col(f"t.{b}").alias(b) for b in by], "_j", "p", "_v", "_r0", "_r1", "_frac")
-    rn = F.row_number().over(Window.partitionBy("_j").orderBy("_v"))
-    ranked = cand.withColumn("_rn", rn)
-    picked = ranked.groupBy(*by, "_j", "p", "_frac").agg(
-        F.max(F.when(F.col("_rn") == F.col("_r0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_rn") == F.col("_r1"), F.col("_v"))).alias("_v1"))
-    return picked.select(*by, "p", (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("value"))
-
-
-def percentile_value(df: DataFrame, col: str | Column, p: float, **kw) -> float | None:
+    # The range number is fixed by writing it down: ranges are drawn from samples.
+    counted = cut_lineage(values.groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
+                          .repartitionByRange(*keys, "_v").withColumn("_range", F.spark_partition_id()))
+    sums = counted.groupBy(*keys, "_range").agg(F.sum("_n").alias("_sum"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sums.select(*[F.col(k).alias(f"{k}_r") for k in keys], F.col("_range").alias("_r"),
+                         F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_sum").over(group).alias("_total"))
+    same = F.col("_range") == F.col("_r")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"{k}_r"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_range", *keys).orderBy("_v"))
+    ranked = counted.join(F.broadcast(ranges), same).withColumn("_upto", upto)
+
+    def holds(place: Column) -> Column:
+        return (place >= F.col("_upto") - F.col("_n")) & (place < F.col("_upto"))
+
+    wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"), ((F.col("_total") - 1) * float(p)).alias("place")) for p in probs])
+    hits = ranked.select(*keys, "_v", "_n", "_upto", F.inline(F.filter(
+        wanted, lambda w: holds(F.floor(w["place"])) | holds(F.ceil(w["place"])))))
+    picked = hits.groupBy(*keys, "p", "place").agg(
+        F.max(F.when(holds(F.floor("place")), F.col("_v"))).alias("_lo"),
+        F.max(F.when(holds(F.ceil("place")), F.col("_v"))).alias("_hi"))
+    value = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
+        F.col("_lo") + (F.col("place") - F.floor("place")) * (F.col("_hi") - F.col("_lo")))
+    return picked.select(*[F.col(k).alias(b) for b, k in zip(by, keys)], "p", value.alias("value"))
+
+
+def percentile_value(df: DataFrame, col: str | Column, p: float) -> float | None:
     """One exact percentile as a Python number (a small, collected result)."""
-    rows = exact_percentiles(df, col, [p], **kw).collect()
+    rows = exact_percentiles(df, col, [p]).collect()
     return rows[0]["value"] if rows else None
 
 
-def percentile_map(df: DataFrame, col: str | Column, probs: Sequence[float], by: Sequence[str] = (),
-                   **kw) -> dict:
+def percentile_map(df: DataFrame, col: str | Column, probs: Sequence[float], by: Sequence[str] = ()) -> dict:
     """Percentiles as {(group..., p): value} for building literal expressions."""
-    out = {}
-    for r in exact_percentiles(df, col, probs, by=by, **kw).collect():
-        out[(*[r[b] for b in by], r["p"])] = r["value"]
-    return out
+    return {(*[r[b] for b in by], r["p"]): r["value"] for r in exact_percentiles(df, col, probs, by=by).collect()}

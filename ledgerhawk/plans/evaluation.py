@@ -9,6 +9,7 @@ every row as one broadcast row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from ledgerhawk.operators import decisions as dc
 from ledgerhawk.operators import metrics as mt
 from ledgerhawk.operators.quantiles import exact_percentiles
 from ledgerhawk.plans import payments as pay
+from ledgerhawk.session import cut_lineage
 from ledgerhawk.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 SCORE_COLUMNS = ["gb_prob", "rf_prob", "ae_error", "seq_score", "iso_score"]
 
 
@@ -150,12 +153,13 @@ def reconcile_labels(spark: SparkSession, data_dir: str, late_step: int = 633) -
     return j.select("txn_id", "decision", "isfraud", outcome.alias("outcome"))
 
 
-def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the decision side and the label side, and whether they differ."""
-    r = reconcile_labels(spark, data_dir)
-    return r.agg(F.count("decision").alias("decided_rows"), F.count("isfraud").alias("labelled_rows"),
-                 F.count(F.lit(1)).alias("rows")).withColumn(
-        "differ", F.col("decided_rows") != F.col("labelled_rows"))
+def reconciled_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reconcile_labels``, with a warning that gives both sides' row counts when they differ."""
+    rows = cut_lineage(reconcile_labels(spark, data_dir))
+    decided, labelled = rows.agg(F.count("decision"), F.count("isfraud")).first()
+    if decided != labelled:
+        log.warning("%d rows have a decision and %d have a known outcome", decided, labelled)
+    return rows
 
 
 # Metrics ---------------------------------------------------------------

@@ -11,8 +11,6 @@ reported on test.
 from __future__ import annotations
 
 import json
-import os
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -31,21 +29,12 @@ from ledgerhawk.operators.account_windows import sequence_windows
 from ledgerhawk.operators.ordering import ordered_positions
 from ledgerhawk.operators.quantiles import percentile_value
 from ledgerhawk.plans import payments as pay
-from ledgerhawk.session import checkpoint_dir, cut_lineage
+from ledgerhawk.session import cut_lineage, work_dir
 
 SCALED = [f"z_{c}" for c in ft.FEATURES]
 STACKED = ft.FEATURES + ["ae_error", "seq_score"]
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for written models: under the cluster's shared
-    checkpoint folder, else under the session's warehouse folder."""
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "ledgerhawk", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, flags, split and scaled features, one row per transaction."""
     feats = pay.features_with_flags(spark, data_dir)
@@ -85,14 +74,14 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out(m, _fit_split(m, "rf"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Ranked importances with all features and without the leaky ones."""
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked importances of every feature, with all features and without the leaky ones."""
     m = modelling_frame(spark, data_dir)
     safe = [c for c in ft.FEATURES if c not in ft.LEAKY_FEATURES]
     rows = []
     for variant, feats in (("all", ft.FEATURES), ("without_leaky", safe)):
         model = _fit_split(m, "gbt", feats)
-        for rank, (f, v) in enumerate(trees.importances(model, feats)[:top], start=1):
+        for rank, (f, v) in enumerate(trees.importances(model, feats), start=1):
             rows.append((variant, rank, f, v))
     return spark.createDataFrame(rows, "variant string, rank int, feature string, importance double")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.operators import account_windows as aw
 from ledgerhawk.operators import features as ft
 from ledgerhawk.sources.ingest import CLEAN_COLUMNS, clean_payments, write_ingest
+from ledgerhawk.session import work_dir
 from ledgerhawk.sources.tables import read_table
 
 FEATURE_TABLE_COLUMNS = ["txn_id", "nameorig", "step", "amount", "oldbalanceorg", "newbalanceorig",
@@ -32,12 +33,18 @@ def ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
-def write_clean_payments(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write the clean and quarantine tables under ``out_dir`` and return
-    the removed-redelivery count as a one-row frame."""
+def publish_clean_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ingest's tables and return the clean one as written.
+
+    ``out_dir`` (by default a new shared folder) gets ``payments_clean``,
+    ``payments_quarantine`` with a reason per rejected row, and
+    ``redeliveries``, the count of removed copies.
+    """
+    out_dir = out_dir or work_dir(spark, "ingest")
     result = clean_payments(read_table(spark, data_dir, "payments"))
     write_ingest(result, f"{out_dir}/payments_clean", f"{out_dir}/payments_quarantine")
-    return result.redeliveries
+    result.redeliveries.write.mode("overwrite").parquet(f"{out_dir}/redeliveries")
+    return spark.read.parquet(f"{out_dir}/payments_clean").select(*CLEAN_COLUMNS)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +57,11 @@ def build_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features(spark, data_dir).select(*FEATURE_TABLE_COLUMNS)
 
 
-def write_payment_features(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the feature table; an overwrite commit makes reruns idempotent."""
+def publish_payment_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the feature table (by default to a new shared folder) and return it as written."""
+    out_path = out_path or work_dir(spark, "payment-features")
     build_payment_features(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def cold_start_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.operators import features as ft
 from ledgerhawk.operators import profiling as pr
 from ledgerhawk.plans import payments as pay
+from ledgerhawk.session import work_dir
 from ledgerhawk.sources.tables import read_table
 
 RAW_NUMERIC = ["step", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
@@ -112,14 +113,19 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str, last_train_step: int
 
 def standard_scale_features(spark: SparkSession, data_dir: str,
                             last_train_step: int = TRAIN_LAST_STEP) -> DataFrame:
-    """Z-scores with training-split statistics, clipped to plus or minus 4."""
+    """Z-scores with training-split statistics, clipped to plus or minus 4.
+
+    The statistics are saved for later scoring, and those saved are applied.
+    """
     g = guarded_features(spark, data_dir)
-    stats = pr.fit_standard_scaler(g.where(F.col("step") <= last_train_step), ft.FEATURES)
+    path = work_dir(spark, "feature-scaler")
+    save_feature_scaler(spark, data_dir, path, last_train_step)
+    stats = spark.read.parquet(path)
     scaled = pr.apply_standard_scaler(g, stats, ft.FEATURES, clip_sigma=4.0)
     split = F.when(F.col("step") <= last_train_step, F.lit("train")).otherwise(F.lit("holdout"))
     return scaled.select("txn_id", split.alias("split"), *ft.FEATURES)
 
 
-def save_feature_scaler(spark: SparkSession, data_dir: str, path: str) -> None:
+def save_feature_scaler(spark: SparkSession, data_dir: str, path: str, last_train_step: int = TRAIN_LAST_STEP) -> None:
     """Persist the fitted means and deviations for later scoring."""
-    fit_feature_scaler(spark, data_dir).write.mode("overwrite").parquet(path)
+    fit_feature_scaler(spark, data_dir, last_train_step).write.mode("overwrite").parquet(path)

@@ -195,12 +195,12 @@ def perturbation_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.crossJoin(base).select("scenario", "recall", (F.col("_base") - F.col("recall")).alias("recall_drop"))
 
 
-def feature_reliance(spark: SparkSession, data_dir: str, top: int = 6) -> DataFrame:
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall drop when one feature on fraud rows is set to 0 or to the
     legitimate training mean, without refitting."""
     m = modelling_frame(spark, data_dir)
     model = _scorer(m)
-    ranked = [f for f, _ in trees.importances(model, FEATS)][:top]
+    ranked = [f for f, _ in trees.importances(model, FEATS)]
     means = m.where((F.col("split") == "train") & (F.col("isfraud") == 0)).agg(
         *[F.avg(c).alias(f"_m_{c}") for c in FEATS])
     cases = [("none", "none")] + [(f, fill) for f in ranked for fill in ("zero", "legit_mean")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new path for a written table or model: under the cluster's shared
+    checkpoint folder, else under the session's warehouse folder."""
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.removeprefix('file:').rstrip('/')}/ledgerhawk/{name}-{uuid4().hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Cut a long lineage so that a lost executor does not replay it.
 
