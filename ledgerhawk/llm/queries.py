@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.llm import (decontaminate, language_id, line_dedup, packing, pii, quality_model, quality_rules, secrets,
                             simhash, warc)
 from ledgerhawk.llm.text import span_list
-from ledgerhawk.session import checkpoint_dir
+from ledgerhawk.session import work_dir
 
 SIMHASH_SHINGLE = 3
 SIMHASH_RADIUS = 2
@@ -27,14 +26,6 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the cluster's shared checkpoint folder."""
-    shared = checkpoint_dir(spark)
-    if not shared:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{shared}/{purpose}-{uuid4()}"
-
-
 def _kinds(spans: Column, kinds: list[str]) -> Column:
     return F.filter(spans, lambda s: s["kind"].isin(kinds))
 
@@ -66,7 +57,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to web archives and read back record by record."""
-    folder = shared_folder(spark, "archives")
+    folder = work_dir(spark, "archives")
     warc.write_archives(table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         F.expr("try_cast(record_id as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
