@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhawk.llm import decontaminate, line_dedup, packing, quality_model, simhash
-from ledgerhawk.llm.queries import SIMHASH_RADIUS, SIMHASH_SHINGLE, TOKENIZER_FILE, shared_folder, table, trusted_ids
+from ledgerhawk.llm.queries import SIMHASH_RADIUS, SIMHASH_SHINGLE, TOKENIZER_FILE, table, trusted_ids
+from ledgerhawk.session import work_dir
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; stage results lie in a new folder beside the cluster's checkpoints."""
-    folder = shared_folder(spark, "corpus")
+    folder = work_dir(spark, "corpus")
     docs = table(spark, sf_dir, "documents")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
