@@ -133,7 +133,9 @@ def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_c
     alike.
     """
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    model = docs.sparkSession.sparkContext.broadcast(Model(docs.join(ids, id_col, "left_semi").select(text_col)))
+    # Hashing the ids spares sorting the texts, and keeps one plan however many ids there are.
+    texts = docs.select(id_col, text_col).join(ids.hint("shuffle_hash"), id_col, "left_semi").select(text_col)
+    model = docs.sparkSession.sparkContext.broadcast(Model(texts))
     score = F.udf(lambda text: model.value.score(text), "struct<perplexity:double,factor:double>", useArrow=True)
     scored = cut_lineage(
         docs.where(F.length(text_col) > 0).select(id_col, F.col(lang_col).alias("_lang"), score(text_col).alias("s"))
