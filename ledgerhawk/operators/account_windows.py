@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.operators.features import FEATURES
 from ledgerhawk.operators.sequential import DEFAULT_BLOCK_ROWS, account_scan
-from ledgerhawk.operators.split_payments import split_payment_columns
+from ledgerhawk.operators.split_payments import Payment, earlier, split_payment_columns
 
 EPS = 1e-6
 
@@ -45,9 +45,12 @@ def smurfing_flags(features: DataFrame, window_size: int = 5, min_tx_count: int
     scanned = account_scan(features, key=key, trail_n=window_size - 1,
                            trail_cols=["amount", "time_since_last", "oldbalanceorg"],
                            block_rows=block_rows)
-    flag, drain, cv = split_payment_columns(
-        F.col("_trail"), F.col("amount"), F.col("time_since_last"), F.col("oldbalanceorg"), window_size,
-        min_tx_count, max_mean_gap, drain_threshold, full_drain, max_cv)
+    def payment(read) -> Payment:
+        return Payment(*[read(c).cast("double") for c in ("amount", "time_since_last", "oldbalanceorg")])
+
+    previous = [payment(earlier(F.col("_trail"), i).getField) for i in range(1, window_size)]
+    flag, drain, cv = split_payment_columns(payment(F.col), previous, min_tx_count, max_mean_gap,
+                                            drain_threshold, full_drain, max_cv)
     return scanned.select("txn_id", key, flag.alias("smurfing_flag"), drain.alias("drain"), cv.alias("cv"))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions.columns import clip, finite_or, is_finite
 from ledgerhawk.operators.sequential import DEFAULT_BLOCK_ROWS, account_scan
-from ledgerhawk.operators.split_payments import gapped_history, split_payment_columns
+from ledgerhawk.operators.split_payments import (FIRST_GAP, Payment, earlier, gap_since, previous_payments,
+                                                 split_payment_columns)
 
 # The 18 payment model features, in model order.
 FEATURES = [
@@ -57,8 +58,6 @@ MONEY_COLUMNS = ["amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest",
 
 DEFAULT_TYPE_MAP = {"PAYMENT": "payment", "TRANSFER": "transfer"}
 
-FIRST_GAP = 48.0
-MAX_GAP = 96.0
 EPS = 1e-6
 
 
@@ -127,20 +126,16 @@ def account_velocity(df: DataFrame, key: str = "nameorig", block_rows: int = DEF
                            block_rows=block_rows)
     n = F.col("_n").cast("double")
     s = F.col("_sum_amount")
-    prev_step = F.try_element_at(F.col("_trail"), F.lit(-1)).getField("step")
-    gap = F.when(F.size("_trail") == 0, F.lit(FIRST_GAP)).otherwise(
-        clip((F.col("step") - prev_step).cast("double"), 0.0, MAX_GAP))
     out = scanned.withColumns({
         "tx_count": F.col("_n"),
         "tx_count_cumul": F.log1p(n),
         "amount_cumul": F.log1p(F.greatest(s, F.lit(0.0))),
         "amt_vs_avg": F.col("amount") / (s / n + EPS),
-        "time_since_last": gap,
+        "time_since_last": gap_since(F.col("step"), earlier(F.col("_trail"), 1)),
     })
     if with_split_flags:
-        history = gapped_history(F.col("_trail"), 4)
-        flag, drain, cv = split_payment_columns(history, F.col("amount"), F.col("time_since_last"),
-                                                F.col("oldbalanceorg"))
+        current = Payment(F.col("amount"), F.col("time_since_last"), F.col("oldbalanceorg"))
+        flag, drain, cv = split_payment_columns(current, previous_payments(F.col("_trail"), 4))
         out = out.withColumns({"smurfing_flag": flag, "drain": drain, "cv": cv})
     return out.drop("_n", "_sum_amount", "_trail")
 

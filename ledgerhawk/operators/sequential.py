@@ -2,24 +2,24 @@
 
 Velocity, rolling and split-payment features need, for every row, totals
 over the account's earlier rows and the account's few previous rows in
-``(step, txn_id)`` order.  A plain ``Window.partitionBy(account)`` puts a
-whole account in one task, and one sender can hold a large share of all
-rows.  Instead rows are cut into *segments* ``(account, step, txn_id //
-block_rows)``:
+``(step, txn_id)`` order.  A window over the account gives both, but one
+sender can hold a large share of all rows, and its window would be one task.
+So only the accounts with more than ``block_rows`` rows are cut into
+*segments* ``(account, step, txn_id // block_rows)``:
 
 * every segment holds at most ``block_rows`` rows (ids are unique), and a
   hot account is spread over many segments and tasks;
 * segments of one account are contiguous, ordered ranges of its
   ``(step, txn_id)`` order;
-* running totals inside a segment come from a window over the segment;
-  totals of earlier segments come from a much smaller per-segment table,
-  prefix-summed per account and joined back;
+* totals of earlier segments come from a per-segment table of the hot
+  accounts, prefix-summed per account and joined back;
 * the previous ``n`` rows of the first rows of a segment come from the last
   ``n`` rows of the ``n`` preceding segments (a halo), kept as a short
   array on the segment table.
 
-The big side is shuffled once, by segment; everything else moves per
-segment, not per row.
+Every other account is one segment.  All rows are shuffled once, by segment.
+The list of hot accounts is broadcast: it has at most one entry for each
+``block_rows`` rows of input.
 """
 
 from __future__ import annotations
@@ -37,6 +37,22 @@ def last_n(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - F.lit(n - 1), F.lit(1)), n)
 
 
+def _segment_offsets(hot_rows: DataFrame, key: str, tid: str, sum_cols: Sequence[str], trail_n: int,
+                     rec: Column) -> DataFrame:
+    """Per segment of a hot account: rows and sums before it, and the last ``trail_n`` rows before it."""
+    seg = [key, "_seg_step", "_seg_blk"]
+    last = F.row_number().over(Window.partitionBy(*seg).orderBy(F.desc(tid))) <= trail_n
+    segs = hot_rows.withColumn("_last", last).groupBy(*seg).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sum_cols],
+        F.sort_array(F.collect_list(F.when(F.col("_last"), rec))).alias("_tail"))
+    ordered = Window.partitionBy(key).orderBy("_seg_step", "_seg_blk")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    tails = F.flatten(F.collect_list("_tail").over(ordered.rowsBetween(-max(trail_n, 1), -1)))
+    return segs.select(*seg, F.sum("_n").over(before).alias("_off_n"),
+                       *[F.sum(f"_s_{c}").over(before).alias(f"_off_{c}") for c in sum_cols],
+                       last_n(tails, trail_n).alias("_halo"))
+
+
 def account_scan(df: DataFrame, key: str = "nameorig", step: str = "step", tid: str = "txn_id",
                  sum_cols: Sequence[str] = (), trail_n: int = 0, trail_cols: Sequence[str] = (),
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
@@ -47,43 +63,29 @@ def account_scan(df: DataFrame, key: str = "nameorig", step: str = "step", tid:
     included) and, when ``trail_n > 0``, ``_trail``: an array of up to
     ``trail_n`` structs of ``trail_cols`` for the account's previous rows,
     oldest first.  Rows are ordered by ``(step, txn_id)``; ``txn_id`` must
-    be unique.
+    be unique.  Rows without an account form one that is never cut.
     """
-    seg = [key, step, "_blk"]
-    d = df.withColumn("_blk", F.floor(F.col(tid) / F.lit(block_rows)))
-    w_ord = Window.partitionBy(*seg).orderBy(tid)
-    running = w_ord.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_pos", F.row_number().over(w_ord))
-    for c in sum_cols:
-        d = d.withColumn(f"_in_{c}", F.sum(c).over(running))
-    rec = None
-    if trail_n > 0:
-        rec = F.struct(F.col(tid).alias("_tid"), *[F.col(c) for c in trail_cols])
-        d = d.withColumn("_trail_in", F.collect_list(rec).over(w_ord.rowsBetween(-trail_n, -1)))
-        d = d.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*seg)))
+    hot = (df.groupBy(key).agg(F.count(tid).alias("_rows")).where(F.col("_rows") > block_rows)
+           .select(F.col(key).alias("_hot")))
+    cut = F.col("_hot").isNotNull()
+    d = df.join(F.broadcast(hot), F.col(key) == F.col("_hot"), "left").withColumns({
+        "_seg_step": F.when(cut, F.coalesce(F.col(step), F.lit(-1))).otherwise(-1),
+        "_seg_blk": F.when(cut, F.floor(F.col(tid) / F.lit(block_rows))).otherwise(-1)})
+    rec = F.struct(F.col(step).alias("_step"), F.col(tid).alias("_tid"), *[F.col(c) for c in trail_cols])
+    offsets = _segment_offsets(d.where(cut), key, tid, sum_cols, trail_n, rec)
 
-    aggs = [F.count(F.lit(1)).alias("_seg_n")] + [F.sum(c).alias(f"_seg_{c}") for c in sum_cols]
-    if trail_n > 0:
-        aggs.append(F.sort_array(F.collect_list(
-            F.when(F.col("_pos") > F.col("_cnt") - F.lit(trail_n), rec))).alias("_seg_tail"))
-    segs = d.groupBy(*seg).agg(*aggs)
-
-    w_acc = Window.partitionBy(key).orderBy(step, "_blk")
-    before = w_acc.rowsBetween(Window.unboundedPreceding, -1)
-    seg_cols = [F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_off_n")]
-    for c in sum_cols:
-        seg_cols.append(F.sum(f"_seg_{c}").over(before).alias(f"_off_{c}"))
+    seg = [key, "_seg_step", "_seg_blk"]
+    ordered = Window.partitionBy(*seg).orderBy(step, tid)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = {"_n": F.count(F.lit(1)).over(running)} | {f"_sum_{c}": F.sum(c).over(running) for c in sum_cols}
     if trail_n > 0:
-        seg_cols.append(last_n(F.flatten(F.collect_list("_seg_tail").over(
-            w_acc.rowsBetween(-trail_n, -1))), trail_n).alias("_halo"))
-    offsets = segs.select(*seg, *seg_cols)
+        scanned["_trail"] = F.collect_list(rec).over(ordered.rowsBetween(-trail_n, -1))
+    out = d.withColumns(scanned).join(offsets, seg, "left")
 
-    out = d.join(offsets, on=seg, how="inner")
-    out = out.withColumn("_n", F.col("_off_n") + F.col("_pos"))
+    totals = {"_n": F.col("_n") + F.coalesce("_off_n", F.lit(0))}
     for c in sum_cols:
-        out = out.withColumn(f"_sum_{c}", F.coalesce(F.col(f"_off_{c}"), F.lit(0)) + F.col(f"_in_{c}"))
-    drop = ["_blk", "_pos", "_off_n"] + [f"_in_{c}" for c in sum_cols] + [f"_off_{c}" for c in sum_cols]
+        totals[f"_sum_{c}"] = F.coalesce(F.col(f"_off_{c}") + F.col(f"_sum_{c}"), f"_sum_{c}", f"_off_{c}")
     if trail_n > 0:
-        out = out.withColumn("_trail", last_n(F.concat(F.col("_halo"), F.col("_trail_in")), trail_n))
-        drop += ["_trail_in", "_cnt", "_halo"]
-    return out.drop(*drop)
+        totals["_trail"] = F.when(F.col("_halo").isNull(), F.col("_trail")).otherwise(
+            last_n(F.concat("_halo", "_trail"), trail_n))
+    return out.withColumns(totals).select(*df.columns, *totals)
