@@ -214,15 +214,22 @@ def mask_leaky(df: DataFrame, mode: str = "zero", features: Sequence[str] = FEAT
     return df.select("txn_id", F.array(*values).alias("features"))
 
 
-def card_features(card: DataFrame) -> DataFrame:
+def card_amount_stats(card: DataFrame) -> DataFrame:
+    """One row: ``mean`` and population deviation ``scale`` of ln(1 + Amount)."""
+    logged = F.log1p("Amount")
+    return card.agg(F.avg(logged).alias("mean"), F.stddev_pop(logged).alias("scale"))
+
+
+def card_features(card: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """The 32 card model features plus label.
 
     Calendar fields count seconds from 2018-01-01 00:00 UTC; amount_scaled
-    is the z-score of ln(1 + Amount) with the population deviation over all
-    rows with an amount (taken in one aggregate and attached as one row).
+    is the z-score of ln(1 + Amount) by ``stats``, as ``card_amount_stats``
+    gives them; by default those of ``card`` itself.
     """
     la = F.log1p(F.col("Amount"))
-    stats = card.agg(F.avg(la).alias("_m"), F.stddev_pop(la).alias("_d"))
+    stats = (card_amount_stats(card) if stats is None else stats).select(
+        F.col("mean").alias("_m"), F.col("scale").alias("_d"))
     origin_s = 1514764800  # 2018-01-01 00:00:00 UTC in epoch seconds
     secs = F.lit(origin_s) + F.col("Time")
     days = F.floor(secs / 86400)

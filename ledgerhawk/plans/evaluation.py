@@ -125,6 +125,31 @@ def hardened_decision(spark: SparkSession, data_dir: str, block: float = 0.77,
                     dc.blocked(F.col("decision")).alias("blocked"))
 
 
+def compare_engines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each generation of the decision rules blocks, reviews and misses on payments with known outcomes.
+
+    Every payment is decided by all three engines in one pass.
+    """
+    labels = pay.clean(spark, data_dir).select("txn_id", (F.col("isfraud") == 1).alias("fraud"))
+    h = hardened_frame(spark, data_dir).join(labels, "txn_id")
+    decided = h.select("fraud", F.inline(F.array(
+        F.struct(F.lit("two_path").alias("engine"), dc.two_path(F.col("score"), F.col("_anom")).alias("by")),
+        F.struct(F.lit("three_tier").alias("engine"),
+                 dc.three_tier(F.col("score"), F.col("seq"), F.col("_anom")).alias("by")),
+        F.struct(F.lit("hardened").alias("engine"), F.col("decision").alias("by")))))
+    fraud, blocked = F.col("fraud"), dc.blocked(F.col("by")) == 1
+    counts = decided.groupBy("engine").agg(
+        F.count_if(blocked & fraud).alias("tp"), F.count_if(blocked & ~fraud).alias("fp"),
+        F.count_if(~blocked & fraud).alias("fn"), F.count_if(~blocked & ~fraud).alias("tn"),
+        F.count_if(F.col("by") == "REVIEW").alias("reviews"),
+        F.count_if((F.col("by") == "REVIEW") & fraud).alias("review_frauds"),
+        F.count_if((F.col("by") == "ALLOW") & fraud).alias("missed"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    return counts.select("engine", "tp", "fp", "fn", "tn", ratio(tp, tp + fn).alias("recall"),
+                         ratio(tp, tp + fp).alias("precision"), ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
+                         ratio(fp, fp + F.col("tn")).alias("fpr"), "reviews", "review_frauds", "missed")
+
+
 def explain_decisions(spark: SparkSession, data_dir: str, n_degraded: int = 0) -> DataFrame:
     h = hardened_frame(spark, data_dir)
     flags = [("AE", F.col("ae_error") >= F.col("ae_t")),

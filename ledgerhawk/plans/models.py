@@ -14,11 +14,12 @@ import json
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.models import autoencoder as ae
 from ledgerhawk.models import isolation as iso
+from ledgerhawk.models import shapley
 from ledgerhawk.models import trees
 from ledgerhawk.operators import decisions as dc
 from ledgerhawk.operators import features as ft
@@ -29,7 +30,9 @@ from ledgerhawk.operators.account_windows import sequence_windows
 from ledgerhawk.operators.ordering import ordered_positions
 from ledgerhawk.operators.quantiles import percentile_value
 from ledgerhawk.plans import payments as pay
+from ledgerhawk.plans.profiling import dedupe_card_txns
 from ledgerhawk.session import cut_lineage, work_dir
+from ledgerhawk.sources.tables import read_table
 
 SCALED = [f"z_{c}" for c in ft.FEATURES]
 STACKED = ft.FEATURES + ["ae_error", "seq_score"]
@@ -86,6 +89,28 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "variant string, rank int, feature string, importance double")
 
 
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature moved each payment's fraud margin, and which features matter most.
+
+    One row per payment and feature with its Shapley value ``shap``, the
+    feature's mean absolute value over all payments and its ``rank`` by that.
+    A payment's values and ``base`` add up to the boosted trees' margin.
+    """
+    m = modelling_frame(spark, data_dir)
+    path = work_dir(spark, "explained-trees")
+    _fit_split(m, "gbt").stages[-1].write().save(path)
+    leaves = shapley.load_leaves(spark, path)
+    values = cut_lineage(m.select("txn_id", shapley.shapley_values(m, ft.FEATURES, leaves).alias("values")))
+    names = F.array(*[F.lit(c) for c in ft.FEATURES])
+    long = values.select("txn_id", F.posexplode("values").alias("_at", "shap")).select(
+        "txn_id", F.get(names, F.col("_at")).alias("feature"), "shap")
+    means = long.groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
+    ranked = means.withColumn("rank", F.row_number().over(
+        Window.partitionBy().orderBy(F.desc("mean_abs_shap"), "feature")))  # one row per feature
+    return long.join(F.broadcast(ranked), "feature").select(
+        "txn_id", "feature", "shap", F.lit(sum(leaf.mean for leaf in leaves)).alias("base"), "mean_abs_shap", "rank")
+
+
 def loss_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted log loss after each boosting round on train and test;
     MLlib's logistic loss is twice the log loss, so it is halved."""
@@ -212,7 +237,7 @@ def fit_bundle(spark: SparkSession, data_dir: str) -> dict:
     val = val.withColumn("score", dc.blend()).withColumn("label", F.col("isfraud"))
     sw = mt.threshold_sweep(val, mt.default_grid()).withColumn("f2b", mt.fbeta(F.col("precision"), F.col("recall"), 2))
     best = sw.orderBy(F.col("f2b").desc(), F.col("threshold").asc()).first()
-    th["block"] = float(best["threshold"]) if best else 0.77
+    th["block"] = float(best["threshold"]) if best and best["f2b"] > 0 else 0.77
     stats = pr.fit_standard_scaler(m.where(F.col("split") == "train"), ft.FEATURES)
     return {"scaler": stats, "ae": params, "forest_nodes": nodes, "forest": forest, "seq_model": seq_model,
             "seq_name": seq_name, "gb": gb, "rf": rf, "thresholds": th, "frame": stacked}
@@ -328,14 +353,16 @@ def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
 CARD_FEATURES = [f"v{i}" for i in range(1, 29)] + ["amount_scaled", "hour", "dayofweek", "is_weekend"]
 
 
+def distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card rows without repeated ones."""
+    kept = dedupe_card_txns(spark, data_dir).select("card_txn_id")
+    return read_table(spark, data_dir, "card_txns").join(kept, "card_txn_id", "left_semi")
+
+
 def card_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card features of de-duplicated rows with a time split: the latest
     20% by (Time, id) is test, the 20% before it validation."""
-    from ledgerhawk.plans.profiling import dedupe_card_txns
-    from ledgerhawk.sources.tables import read_table
-    card = read_table(spark, data_dir, "card_txns")
-    kept = dedupe_card_txns(spark, data_dir).select("card_txn_id")
-    card = card.join(kept, "card_txn_id", "left_semi")
+    card = distinct_cards(spark, data_dir)
     feats = ft.card_features(card).join(card.select("card_txn_id", "Time"), "card_txn_id")
     bucket = F.floor(F.col("Time") / 60).cast("long")
     pos = ordered_positions(feats, bucket, ["Time", "card_txn_id"])
@@ -353,7 +380,7 @@ def fit_card_models(c: DataFrame) -> dict:
     val = val.withColumn("score", dc.blend()).withColumn("label", F.col("isfraud"))
     sw = mt.threshold_sweep(val, mt.default_grid()).withColumn("f2b", mt.fbeta(F.col("precision"), F.col("recall"), 2))
     best = sw.orderBy(F.col("f2b").desc(), F.col("threshold").asc()).first()
-    return {"gb": gb, "rf": rf, "threshold": float(best["threshold"]) if best else 0.5}
+    return {"gb": gb, "rf": rf, "threshold": float(best["threshold"]) if best and best["f2b"] > 0 else 0.5}
 
 
 def score_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,19 +393,51 @@ def score_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                        "isfraud")
 
 
-def train_card_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the card pair and save models, amount scaling and threshold."""
-    from ledgerhawk.sources.tables import read_table
-    c = card_frame(spark, data_dir)
-    mods = fit_card_models(c)
-    path = work_dir(spark, "card-bundle")
+def save_card_bundle(spark: SparkSession, data_dir: str, path: str) -> dict:
+    """Fit the card pair and save models, amount scaling, weights and threshold under ``path``."""
+    mods = fit_card_models(card_frame(spark, data_dir))
     mods["gb"].write().overwrite().save(f"{path}/boosted_trees")
     mods["rf"].write().overwrite().save(f"{path}/random_forest")
-    la = F.log1p(F.col("Amount"))
-    scaler = read_table(spark, data_dir, "card_txns").agg(F.avg(la).alias("mean"), F.stddev_pop(la).alias("scale"))
-    scaler.write.mode("overwrite").parquet(f"{path}/amount_scaler")
-    spark.createDataFrame([(json.dumps({"features": CARD_FEATURES, "threshold": mods["threshold"]}),)],
-                          "manifest string").write.mode("overwrite").json(f"{path}/manifest")
+    ft.card_amount_stats(distinct_cards(spark, data_dir)).write.mode("overwrite").parquet(f"{path}/amount_scaler")
+    manifest = {"features": CARD_FEATURES, "threshold": mods["threshold"], "blend_weights": [0.5, 0.5]}
+    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").write.mode("overwrite").json(f"{path}/manifest")
+    return manifest
+
+
+def train_card_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the card bundle; one row per saved component."""
+    path = work_dir(spark, "card-bundle")
+    manifest = save_card_bundle(spark, data_dir, path)
     rows = [(k, f"{path}/{k}") for k in ("boosted_trees", "random_forest", "amount_scaler", "manifest")]
-    rows.append(("threshold", str(mods["threshold"])))
+    rows.append(("threshold", str(manifest["threshold"])))
     return spark.createDataFrame(rows, "component string, value string")
+
+
+def score_cards(card: DataFrame, path: str) -> DataFrame:
+    """Label card transactions with the bundle saved under ``path``; nothing is fitted.
+
+    A null amount counts as an average one. Raises a ValueError that names
+    the feature columns that ``card`` lacks.
+    """
+    spark = card.sparkSession
+    missing = [c for c in ["Time", "Amount", *[f"V{i}" for i in range(1, 29)]] if c not in card.columns]
+    if missing:
+        raise ValueError(f"card transactions lack the columns {', '.join(missing)}")
+    manifest = json.loads(spark.read.json(f"{path}/manifest").first()["manifest"])
+    rows = card if "Class" in card.columns else card.withColumn("Class", F.lit(None).cast("int"))
+    feats = ft.card_features(rows, spark.read.parquet(f"{path}/amount_scaler")).fillna(0.0, ["amount_scaled"])
+    scored = trees.score(PipelineModel.load(f"{path}/boosted_trees"), feats, "gb_prob")
+    scored = trees.score(PipelineModel.load(f"{path}/random_forest"), scored, "rf_prob")
+    w_gb, w_rf = manifest["blend_weights"]
+    threshold = float(manifest["threshold"])
+    return scored.withColumn("score", dc.blend(w_gb=w_gb, w_rf=w_rf)).select(
+        "card_txn_id", "score", F.lit(threshold).alias("threshold"),
+        dc.card_decision(F.col("score"), threshold).alias("label"))
+
+
+def score_with_card_bundle(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Label every card transaction with a saved bundle; without a ``path`` one is trained and saved first."""
+    if path is None:
+        path = work_dir(spark, "card-bundle")
+        save_card_bundle(spark, data_dir, path)
+    return score_cards(read_table(spark, data_dir, "card_txns"), path)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerhawk.operators import metrics as mt
-from ledgerhawk.plans import evaluation, history, payments, profiling, splits, uploads
+from ledgerhawk.plans import evaluation, history, models, payments, profiling, splits, uploads
 
 RESULT = "id long, session_id string, transaction_index long, timestamp timestamp, decision string"
 
@@ -81,3 +82,30 @@ def test_audit_csv_keeps_any_text(spark, tmp_path):
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, note string")
     history.write_audit_csv(rows, f"{tmp_path}/csv")
     assert {r.id: r.note for r in history.read_audit_csv(spark, f"{tmp_path}/csv", rows.schema).collect()} == dict(enumerate(texts))
+
+
+def test_later_engines_block_no_less(spark, mid_dir):
+    rows = {r.engine: r for r in evaluation.compare_engines(spark, mid_dir).collect()}
+    order = [rows[name] for name in ("two_path", "three_tier", "hardened")]
+    for before, after in zip(order, order[1:]):
+        assert before.tp <= after.tp and before.fp <= after.fp
+    assert len({r.tp + r.review_frauds + r.missed for r in order}) == 1
+    decided = evaluation.hardened_decision(spark, mid_dir).join(
+        payments.clean(spark, mid_dir).select("txn_id", "isfraud"), "txn_id").where("blocked = 1")
+    assert (rows["hardened"].tp, rows["hardened"].fp) == (
+        decided.where("isfraud = 1").count(), decided.where("isfraud = 0").count())
+
+
+def test_saved_card_bundle_scores_rows_alone_and_together(spark, mid_dir, tmp_path):
+    models.save_card_bundle(spark, mid_dir, str(tmp_path))
+    card = spark.read.parquet(f"{mid_dir}/card_txns.parquet")
+    together = models.score_with_card_bundle(spark, mid_dir, str(tmp_path))
+    assert together.count() == card.count()
+    some = card.where("card_txn_id % 97 = 1")
+    alone = models.score_cards(some, str(tmp_path))
+    assert alone.count() == some.count()
+    assert alone.exceptAll(together).isEmpty()
+    no_amount = models.score_cards(some.withColumn("Amount", F.lit(None).cast("double")), str(tmp_path))
+    assert no_amount.where("score is null or not score between 0 and 1").isEmpty()
+    with pytest.raises(ValueError, match="V3, V7"):
+        models.score_cards(card.drop("V3", "V7"), str(tmp_path))
