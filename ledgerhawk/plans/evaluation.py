@@ -19,9 +19,10 @@ from ledgerhawk.functions.columns import ratio
 from ledgerhawk.functions.stats import chi2_sf_1df
 from ledgerhawk.operators import decisions as dc
 from ledgerhawk.operators import metrics as mt
+from ledgerhawk.operators.ordering import time_positions
 from ledgerhawk.operators.quantiles import exact_percentiles
 from ledgerhawk.plans import payments as pay
-from ledgerhawk.session import cut_lineage
+from ledgerhawk.session import cut_lineage, work_dir
 from ledgerhawk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -150,6 +151,54 @@ def compare_engines(spark: SparkSession, data_dir: str) -> DataFrame:
                          ratio(fp, fp + F.col("tn")).alias("fpr"), "reviews", "review_frauds", "missed")
 
 
+def choose_sequence_cutoffs(rows: DataFrame, block: float = 0.77, max_false: float = 0.005) -> dict[str, float]:
+    """``seq_block`` and ``seq_review`` for rows with score, seq, _anom and label.
+
+    ``seq_block`` catches the most frauds below the block threshold while it
+    stops under ``max_false`` of legitimate rows; the highest such cutoff wins.
+    If none catches any, it is the 99th percentile of legitimate scores.
+    ``seq_review`` is their 97th percentile. Without legitimate rows the
+    percentiles are 1.
+    """
+    grid = [round(0.05 * i, 2) for i in range(2, 19)]
+    fraud = F.col("label") == 1
+    reachable = (F.col("score") < block) & F.col("_anom")
+    row = rows.agg(F.count_if(~fraud).alias("legit"), *[
+        F.count_if(reachable & (F.col("seq") >= t) & y).alias(f"{name}{i}")
+        for i, t in enumerate(grid) for name, y in (("fraud", fraud), ("false", ~fraud))]).first()
+    caught = [(row[f"fraud{i}"], t) for i, t in enumerate(grid)
+              if row[f"fraud{i}"] and row[f"false{i}"] < max_false * row["legit"]]
+    limits = {r["p"]: r["value"] for r in exact_percentiles(rows.where(~fraud), "seq", [0.97, 0.99]).collect()}
+    return {"seq_block": max(caught)[1] if caught else limits.get(0.99, 1.0), "seq_review": limits.get(0.97, 1.0)}
+
+
+def retune_sequence_tiers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Choose sequence cutoffs on the earlier half of the payments and show what they change on the later half.
+
+    The new cutoffs are saved as JSON under ``out_path`` (by default a new
+    shared folder); the block threshold stays. One row per set of cutoffs and decision.
+    """
+    labels = pay.clean(spark, data_dir).select("txn_id", "step", F.col("isfraud").alias("label"))
+    rows = _with_thresholds(spark, data_dir).join(labels, "txn_id").select(
+        "txn_id", "step", "label", "score", F.coalesce("seq_score", F.lit(0.0)).alias("seq"), "_anom")
+    placed = cut_lineage(time_positions(rows))
+    half = placed.count() // 2
+    new = choose_sequence_cutoffs(placed.where(F.col("_pos") < half))
+    spark.createDataFrame([(new["seq_block"], new["seq_review"])], "seq_block double, seq_review double").write.mode(
+        "overwrite").json(out_path or work_dir(spark, "sequence-cutoffs"))
+    sets = {"current": {"seq_block": 0.5, "seq_review": 0.26}, "retuned": new}
+    decided = placed.where(F.col("_pos") >= half).select("label", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("cutoffs"),
+                 dc.three_tier(F.col("score"), F.col("seq"), F.col("_anom"), **cut).alias("decision"))
+        for name, cut in sets.items()])))
+    counts = decided.groupBy("cutoffs", "decision").agg(
+        F.count_if(F.col("label") == 1).alias("frauds"), F.count_if(F.col("label") == 0).alias("false_alarms"))
+    lines = [(name, decision, float(cut["seq_block"]), float(cut["seq_review"])) for name, cut in sets.items()
+             for decision in ("BLOCK", "BLOCK_NOVEL", "REVIEW", "ALLOW")]
+    every = spark.createDataFrame(lines, "cutoffs string, decision string, seq_block double, seq_review double")
+    return every.join(counts, ["cutoffs", "decision"], "left").fillna(0, ["frauds", "false_alarms"])
+
+
 def explain_decisions(spark: SparkSession, data_dir: str, n_degraded: int = 0) -> DataFrame:
     h = hardened_frame(spark, data_dir)
     flags = [("AE", F.col("ae_error") >= F.col("ae_t")),

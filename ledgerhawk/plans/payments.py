@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.operators import account_windows as aw
 from ledgerhawk.operators import features as ft
+from ledgerhawk.operators.sequential import DEFAULT_BLOCK_ROWS
 from ledgerhawk.sources.ingest import CLEAN_COLUMNS, clean_payments, write_ingest
 from ledgerhawk.session import work_dir
 from ledgerhawk.sources.tables import read_table
@@ -124,19 +125,22 @@ def latest_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return aw.latest_per_account(clean(spark, data_dir))
 
 
-def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_profile(spark: SparkSession, data_dir: str, hot_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Whole-history amount statistics per sender joined to each row.
 
-    The profile is an aggregate (map-side combined); the join back lets
-    adaptive execution pick a broadcast when the profile is small and split
-    the hot sender's partition otherwise.
+    Rows of senders with more than ``hot_rows`` rows meet their profile by
+    broadcast, so none of these senders fills one task; there is at most one
+    such sender for each ``hot_rows`` rows of input. All others are shuffled.
     """
     c = clean(spark, data_dir)
     prof = c.groupBy("nameorig").agg(
         F.count(F.lit(1)).alias("acct_count"), F.sum("amount").alias("acct_sum"),
         F.avg("amount").alias("acct_mean"), F.max("amount").alias("acct_max"),
         F.stddev_samp("amount").alias("acct_std"))
-    return c.select("txn_id", "nameorig").join(prof, "nameorig", "left").select(
+    hot = F.broadcast(prof.where(F.col("acct_count") > hot_rows))
+    rows = c.select("txn_id", "nameorig")
+    others = rows.join(hot, "nameorig", "left_anti").join(prof, "nameorig", "left")
+    return others.unionByName(rows.join(hot, "nameorig")).select(
         "txn_id", "nameorig", "acct_count", "acct_sum", "acct_mean", "acct_max", "acct_std")
 
 

@@ -109,3 +109,36 @@ def test_saved_card_bundle_scores_rows_alone_and_together(spark, mid_dir, tmp_pa
     assert no_amount.where("score is null or not score between 0 and 1").isEmpty()
     with pytest.raises(ValueError, match="V3, V7"):
         models.score_cards(card.drop("V3", "V7"), str(tmp_path))
+
+
+def test_profiles_are_the_same_for_hot_senders(spark, small_dir):
+    plain, split = (payments.account_profile(spark, small_dir, hot_rows=n) for n in (1 << 20, 2))
+    columns = ["txn_id", "nameorig", "acct_count", "acct_max"]
+    assert plain.count() == split.count() == payments.clean(spark, small_dir).count()
+    assert plain.select(columns).exceptAll(split.select(columns)).isEmpty()
+
+
+def test_retuned_cutoffs(spark, mid_dir, tmp_path):
+    got = evaluation.retune_sequence_tiers(spark, mid_dir, f"{tmp_path}/cutoffs").toPandas().set_index(["cutoffs", "decision"])
+    tiers = evaluation.three_tier_decision(spark, mid_dir).join(
+        payments.clean(spark, mid_dir).select("txn_id", "step", "isfraud"), "txn_id").toPandas()
+    tiers = tiers.sort_values(["step", "txn_id"])
+    first, rest = tiers[:len(tiers) // 2], tiers[len(tiers) // 2:]
+    legit = first[first.isfraud == 0]
+    best = (0, legit.seq.quantile(0.99))
+    for i in range(2, 19):
+        cut = round(i * 0.05, 2)
+        hit = first[(first.score < 0.77) & (first.anomaly == 1) & (first.seq >= cut)]
+        frauds = int(hit.isfraud.sum())
+        if frauds and len(hit) - frauds < 0.005 * len(legit) and frauds >= best[0]:
+            best = frauds, cut
+    saved = spark.read.json(f"{tmp_path}/cutoffs").first()
+    assert saved.seq_block == pytest.approx(best[1])
+    assert saved.seq_review == pytest.approx(legit.seq.quantile(0.97))
+    assert len(got) == 8
+    for decision in ("BLOCK", "BLOCK_NOVEL", "REVIEW", "ALLOW"):
+        now = rest[rest.decision == decision]
+        assert got.loc[("current", decision), "frauds"] == now.isfraud.sum()
+        assert got.loc[("current", decision), "false_alarms"] == (now.isfraud == 0).sum()
+    assert got.loc[("current", "BLOCK"), "frauds"] == got.loc[("retuned", "BLOCK"), "frauds"]
+    assert got.loc["retuned", "frauds"].sum() == rest.isfraud.sum()
