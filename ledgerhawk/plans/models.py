@@ -353,6 +353,11 @@ def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
 CARD_FEATURES = [f"v{i}" for i in range(1, 29)] + ["amount_scaled", "hour", "dayofweek", "is_weekend"]
 
 
+def known_card_features(feats: DataFrame) -> DataFrame:
+    """Missing features as 0, the mean of the components and of the scaled amount."""
+    return feats.fillna(0.0, CARD_FEATURES)
+
+
 def distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card rows without repeated ones."""
     kept = dedupe_card_txns(spark, data_dir).select("card_txn_id")
@@ -363,7 +368,7 @@ def card_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card features of de-duplicated rows with a time split: the latest
     20% by (Time, id) is test, the 20% before it validation."""
     card = distinct_cards(spark, data_dir)
-    feats = ft.card_features(card).join(card.select("card_txn_id", "Time"), "card_txn_id")
+    feats = known_card_features(ft.card_features(card)).join(card.select("card_txn_id", "Time"), "card_txn_id")
     bucket = F.floor(F.col("Time") / 60).cast("long")
     pos = ordered_positions(feats, bucket, ["Time", "card_txn_id"])
     n = feats.agg(F.count(F.lit(1)).alias("_n"))
@@ -373,6 +378,8 @@ def card_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_card_models(c: DataFrame) -> dict:
+    """The model pair and its threshold; rows without a label are left out."""
+    c = c.where(F.col("isfraud").isNotNull())
     train = c.where(F.col("split") == "train")
     gb = trees.fit_trees(train, CARD_FEATURES, "gbt")
     rf = trees.fit_trees(train, CARD_FEATURES, "rf")
@@ -416,7 +423,7 @@ def train_card_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cards(card: DataFrame, path: str) -> DataFrame:
     """Label card transactions with the bundle saved under ``path``; nothing is fitted.
 
-    A null amount counts as an average one. Raises a ValueError that names
+    A missing amount or component counts as an average one. Raises a ValueError that names
     the feature columns that ``card`` lacks.
     """
     spark = card.sparkSession
@@ -425,7 +432,7 @@ def score_cards(card: DataFrame, path: str) -> DataFrame:
         raise ValueError(f"card transactions lack the columns {', '.join(missing)}")
     manifest = json.loads(spark.read.json(f"{path}/manifest").first()["manifest"])
     rows = card if "Class" in card.columns else card.withColumn("Class", F.lit(None).cast("int"))
-    feats = ft.card_features(rows, spark.read.parquet(f"{path}/amount_scaler")).fillna(0.0, ["amount_scaled"])
+    feats = known_card_features(ft.card_features(rows, spark.read.parquet(f"{path}/amount_scaler")))
     scored = trees.score(PipelineModel.load(f"{path}/boosted_trees"), feats, "gb_prob")
     scored = trees.score(PipelineModel.load(f"{path}/random_forest"), scored, "rf_prob")
     w_gb, w_rf = manifest["blend_weights"]
