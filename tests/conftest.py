@@ -49,4 +49,7 @@ def duck(sql: str, data_dir: str):
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    rows = con.execute(sql).df()
+    for name in rows.select_dtypes("datetimetz"):
+        rows[name] = rows[name].dt.tz_localize(None)
+    return rows

@@ -24,7 +24,7 @@ def frame_equal(a: pd.DataFrame, b: pd.DataFrame, key: str, tol: float = 1e-9) -
     assert len(a) == len(b)
     for c in a.columns:
         for x, y in zip(a[c], b[c]):
-            if (x is None or (isinstance(x, float) and math.isnan(x))) and (y is None or pd.isna(y)):
+            if x == math.inf == y or (x is None or (isinstance(x, float) and math.isnan(x))) and (y is None or pd.isna(y)):
                 continue
             if isinstance(x, (int, float)) and not isinstance(x, bool):
                 assert abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), (c, x, y)
