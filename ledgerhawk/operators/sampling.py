@@ -8,15 +8,20 @@ rerun on any cluster draws the same rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions.random import uniform
 from ledgerhawk.operators.ordering import ordered_positions, random_ranks, time_positions
 from ledgerhawk.session import cut_lineage
 
+MAX_PIVOTS = 4096
+CELL_ROWS = 128
+
 
 def time_order(df: DataFrame, fraction: float = 1.0) -> DataFrame:
     """Number rows by (step, txn_id) from 0 and keep the first floor(n f)."""
@@ -98,60 +103,91 @@ def class_weights(df: DataFrame, label: str = "isfraud") -> DataFrame:
 
 # Exact k nearest neighbours ------------------------------------------
 
-def _dist(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.sqrt(sum(np.square(a[:, None] - b) for a, b in zip(x.T, y.T)))
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["_x"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _into_cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Add each vector's closest pivot and the distance to it."""
+    for batch in batches:
+        for part in (batch.slice(i, CELL_ROWS) for i in range(0, batch.num_rows, CELL_ROWS)):
+            away = _distances(_vectors(part), pivots)
+            yield pa.record_batch([*part.columns, pa.array(away.argmin(axis=1)), pa.array(away.min(axis=1))],
+                                  names=["_x", "_ids", "_cell", "_away"])
+
+
+def _cells_in_reach(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, closest: np.ndarray,
+                    radius: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The cells that may hold neighbours of each vector, and how far from the pivot they may lie.
+
+    A member lies no farther from a vector than the way over the pivot, so the
+    shortest such ways bound the distance of the last neighbour. A cell is left
+    out if all of it, or the plane between its pivot and the vector's own, lies
+    beyond that.
+    """
+    for batch in batches:
+        for part in (batch.slice(i, CELL_ROWS) for i in range(0, batch.num_rows, CELL_ROWS)):
+            away = _distances(_vectors(part), pivots)
+            ways = (away[:, :, None] + closest).reshape(len(away), -1)
+            last = closest.shape[1] - 1
+            reach = np.partition(ways, last, axis=1)[:, last] * (1 + 1e-9) + 1e-9
+            apart = _distances(pivots[away.argmin(axis=1)], pivots)
+            crossed = np.square(away) - np.square(away.min(axis=1))[:, None] <= 2 * reach[:, None] * apart + 1e-9
+            row, cell = np.nonzero(crossed & (away - radius <= reach[:, None]))
+            yield pa.record_batch([part["_x"].take(pa.array(row)), pa.array(cell), pa.array(away[row, cell] - reach[row]),
+                                   pa.array(away[row, cell] + reach[row])], names=["_x", "_cell", "_from", "_to"])
+
+
+def neighbour_candidates(members: DataFrame, n: int) -> DataFrame:
+    """Pairs of a vector ``_x`` and the ids ``_ids`` at a vector ``_y`` that hold the ``n`` nearest ids of every vector.
+
+    ``members`` has distinct vectors ``_x`` with their ``_ids``. They are filed
+    under the closest of about 4 sqrt(rows) pivots. A vector is only compared with
+    cells, and rings within them, that the triangle inequality can't rule out.
+    """
+    count = min(MAX_PIVOTS, 4 * math.ceil(math.sqrt(members.count())))
+    pivots = np.array([r["_x"] for r in members.select("_x").orderBy(F.xxhash64("_x"), "_x").limit(count).collect()])
+    ids = members.schema["_ids"].dataType.simpleString()
+    filed = cut_lineage(members.mapInArrow(lambda it: _into_cells(it, pivots),
+                                           f"_x array<double>, _ids {ids}, _cell long, _away double"))
+    radius, closest = np.full(len(pivots), -np.inf), np.full((len(pivots), n), np.inf)
+    for r in filed.groupBy("_cell").agg(F.max("_away").alias("radius")).collect():  # a row for each pivot
+        radius[r["_cell"]] = r["radius"]
+    inner = filed.select("_cell", "_away", F.row_number().over(Window.partitionBy("_cell").orderBy("_away")).alias("_n"))
+    for r in inner.where(F.col("_n") <= n).collect():  # n rows for each pivot
+        closest[r["_cell"], r["_n"] - 1] = r["_away"]
+    probes = members.select("_x").mapInArrow(lambda it: _cells_in_reach(it, pivots, closest, radius),
+                                             "_x array<double>, _cell long, _from double, _to double")
+    return probes.join(filed.withColumnRenamed("_x", "_y"), "_cell").where(
+        F.col("_away").between(F.col("_from"), F.col("_to"))).select("_x", "_y", "_ids")
 
 
 def nearest_neighbours(points: DataFrame, k: int = 5, key: str = "txn_id", vec: str = "features") -> DataFrame:
     """The exact ``k`` nearest other points of every point (Euclidean,
     ties by key): columns key, ``nbr``, ``dist``, ``nbr_rank`` (1..k).
 
-    No all-pairs join: points are ordered along their highest-variance
-    coordinate p, where |p_x - p_y| never exceeds the distance.  The 2k
-    neighbours in that order give each point an upper bound r on its k-th
-    distance; the true neighbours all lie within |p_x - p_y| <= r, found
-    with an equi-join on p-cells of width w and an exact filter.
+    Equal vectors are searched once, and only their ``k + 1`` smallest keys can
+    be neighbours, so many copies of a point never meet each other in pairs.
     """
-    d = cut_lineage(points.select(F.col(key).alias("_id"), F.col(vec).alias("_x")))
-    dims = d.select(F.size("_x").alias("n")).agg(F.max("n")).collect()[0][0] or 0
-    if dims == 0:
-        return points.sparkSession.createDataFrame([], f"{key} long, nbr long, dist double, nbr_rank int")
-    var = d.agg(*[F.var_pop(F.col("_x")[i]).alias(f"v{i}") for i in range(dims)]).collect()[0]
-    axis = max(range(dims), key=lambda i: var[f"v{i}"] or 0.0)
-    d = d.withColumn("_p", F.col("_x")[axis])
-    rng = d.agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi"))
-    nb = 1 << 16
-    bucket = F.least(F.floor((F.col("_p") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1e-300)) * nb),
-                     F.lit(nb - 1))
-    ordered = cut_lineage(ordered_positions(d.crossJoin(F.broadcast(rng)), bucket, ["_p", "_id"])
-                          .drop("_lo", "_hi"))
-    offs = [o for o in range(-k, k + 1) if o != 0]
-    probe = ordered.select("_id", "_x", "_p", F.explode(F.array(*[F.lit(o) for o in offs])).alias("_o"),
-                           "_pos").withColumn("_tpos", F.col("_pos") + F.col("_o"))
-    other = ordered.select(F.col("_pos").alias("_tpos"), F.col("_x").alias("_y"))
-    first = probe.join(other, "_tpos").withColumn("_d", _dist(F.col("_x"), F.col("_y")))
-    bound = first.groupBy("_id").agg(F.sort_array(F.collect_list("_d")).alias("_ds"))
-    bound = bound.select("_id", F.when(F.size("_ds") >= k, F.element_at("_ds", k))
-                         .otherwise(F.lit(float("inf"))).alias("_r"))
-    with_r = cut_lineage(ordered.join(bound, "_id", "left")
-                         .withColumn("_r", F.coalesce("_r", F.lit(float("inf")))))
-    # cell width: the typical bound, so most points probe a few cells
-    width = with_r.where(F.col("_r") < float("inf")).agg(
-        F.percentile_approx("_r", 0.5).alias("_w"), F.min("_p").alias("_pmin"), F.max("_p").alias("_pmax"))
-    w = F.greatest(F.coalesce(F.col("_w"), F.col("_pmax") - F.col("_pmin")), F.lit(1e-9))
-    cells = with_r.crossJoin(F.broadcast(width))
-    lo_c = F.floor((F.greatest(F.col("_p") - F.col("_r"), F.col("_pmin")) - F.col("_pmin")) / w)
-    hi_c = F.floor((F.least(F.col("_p") + F.col("_r"), F.col("_pmax")) - F.col("_pmin")) / w)
-    probes = cells.select("_id", "_x", "_p", "_r", F.explode(F.sequence(lo_c.cast("long"), hi_c.cast("long")))
-                          .alias("_cell"))
-    targets = cells.select(F.col("_id").alias("nbr"), F.col("_x").alias("_y"), F.col("_p").alias("_py"),
-                           F.floor((F.col("_p") - F.col("_pmin")) / w).cast("long").alias("_cell"))
-    cand = probes.join(targets, "_cell").where(
-        (F.col("nbr") != F.col("_id")) & (F.abs(F.col("_py") - F.col("_p")) <= F.col("_r")))
-    cand = cand.withColumn("dist", _dist(F.col("_x"), F.col("_y")))
-    w_rank = Window.partitionBy("_id").orderBy("dist", "nbr")
-    top = cand.withColumn("nbr_rank", F.row_number().over(w_rank)).where(F.col("nbr_rank") <= k)
-    return top.select(F.col("_id").alias(key), "nbr", "dist", F.col("nbr_rank").cast("int"))
+    points = cut_lineage(points.select(F.col(key).alias("_id"), F.col(vec).alias("_x")))
+    id_type = points.schema["_id"].dataType.simpleString()
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([], f"{key} {id_type}, nbr {id_type}, dist double, nbr_rank int")
+    first = F.row_number().over(Window.partitionBy("_x").orderBy("_id"))
+    members = cut_lineage(points.withColumn("_n", first).where(F.col("_n") <= k + 1)
+                          .groupBy("_x").agg(F.collect_list("_id").alias("_ids")))
+    dist = F.sqrt(F.aggregate(F.zip_with("_x", "_y", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
+    near = neighbour_candidates(members, k + 1).select("_x", dist.alias("dist"), F.explode("_ids").alias("nbr"))
+    place = F.row_number().over(Window.partitionBy("_x").orderBy("dist", "nbr"))
+    near = (near.withColumn("_n", place).where(F.col("_n") <= k + 1)
+            .groupBy("_x").agg(F.sort_array(F.collect_list(F.struct("dist", "nbr"))).alias("_near")))
+    others = F.slice(F.filter("_near", lambda n: n["nbr"] != F.col("_id")), 1, k)
+    return points.join(near, "_x").select("_id", F.posexplode(others).alias("_at", "_other")).select(
+        F.col("_id").alias(key), "_other.nbr", "_other.dist", (F.col("_at") + 1).alias("nbr_rank"))
 
 
 def smote(train: DataFrame, features: Sequence[str], label: str = "isfraud", ratio: float = 0.1, k: int = 5,
