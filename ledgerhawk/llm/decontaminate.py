@@ -1,6 +1,7 @@
 """Find benchmark items inside documents, also where they were edited slightly.
 
-For an item of ``n`` words, windows of ``n`` words slide over a document. A
+For an item of ``n`` words, windows of ``n`` words slide over a document; a
+shorter document is one window, as it may be an item that lacks some words. A
 window's SimHash is looked up in an index of the item fingerprints, split into
 eight blocks of one byte. Two fingerprints within ``RADIUS`` bits differ in at
 most ``RADIUS // 8`` bits in at least one block, so the index finds every item
@@ -118,11 +119,11 @@ class ItemIndex:
             for key, hit in places.items():
                 for start, item, score in self._windows(shingles, key, np.array(hit)):
                     if score > best.get(item, (0.0,))[0]:
-                        best[item] = score, start, key[0]
+                        best[item] = score, start, min(key[0], len(words))
         return [(item, start, n, score) for item, (score, start, n) in sorted(best.items(), key=lambda x: (x[1][1], str(x[0])))]
 
     def _windows(self, shingles: np.ndarray, key: tuple[int, int], hits: np.ndarray) -> Iterator[tuple]:
-        group, n = self.groups[key], key[0] - key[1] + 1
+        group, n = self.groups[key], min(key[0] - key[1] + 1, len(shingles))
         # Runs of hits that windows of n shingles can bridge are handled together.
         for run in np.split(hits, np.flatnonzero(np.diff(hits) > n) + 1):
             lo, hi = max(0, run[0] - n + 1), min(len(shingles), run[-1] + n)

@@ -107,6 +107,16 @@ def test_leaks(spark, odd_docs, no_docs):
     assert decontaminate.find_leaks(docs, query.limit(0)).count() == 0
 
 
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    words = prose(900, 40).split()
+    query = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = {0: words[:-1], 1: words[1:], 2: words[4:], 3: words[:20], 4: words[:3]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    rows = {r.doc_id: r for r in decontaminate.find_leaks(docs, query).collect()}
+    assert {i: (r.start_word, r.n_words) for i, r in rows.items()} == {0: (0, 39), 1: (0, 39), 2: (0, 36)}
+    assert rows[0].similarity == rows[1].similarity == 35 / 36
+
+
 def plain_counts(text: str | None) -> tuple:
     found = split_words(text)
     at = defaultdict(list)
