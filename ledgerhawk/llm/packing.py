@@ -14,9 +14,11 @@ leaves at most its last few windows partly empty.
 from __future__ import annotations
 
 import base64
+import json
 import math
 from collections import defaultdict
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +32,29 @@ PIECES_TYPE = "array<struct<start:long,length:long,ids:binary,doc_tokens:long>>"
 
 
 class Tokenizer:
-    """A byte-level BPE vocabulary as ranks, shipped to tasks and built there once."""
+    """A byte-level BPE vocabulary as ranks, shipped to tasks and built there once.
+
+    Tokens added to the vocabulary, which texts may hold literally, are read
+    from the JSON file of the same name.
+    """
 
     def __init__(self, path: str, end_id: int) -> None:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
+        self.added = {token["content"]: token["id"]
+                      for token in json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]}
         self.end_id = end_id
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "end_id": self.end_id}
+        return {"ranks": self.ranks, "added": self.added, "end_id": self.end_id}
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.added)
 
     def pieces(self, text: str | None, capacity: int) -> list[tuple]:
         """(start, length, ids, tokens in the document) of each window's worth of ids; ids are little-endian, 32 bits."""
-        ids = np.array([*self.encoding.encode_ordinary(text or ""), self.end_id], "<u4")
+        ids = np.array([*self.encoding.encode(text or "", allowed_special="all"), self.end_id], "<u4")
         return [(i, len(part), part.tobytes(), len(ids))
                 for i in range(0, len(ids), capacity) if len(part := ids[i:i + capacity])]
 

@@ -74,7 +74,9 @@ def test_packed_ids_equal_the_tokenizer(spark, odd_docs, no_docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     path = f"{folder}/byte_bpe_50k.tiktoken"
-    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    end = "<|endoftext|>"
+    literal = spark.createDataFrame([(900, f"one {end} two{end}{end}\n{end[:-1]} x"), (901, end)], "doc_id long, text string")
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "text").union(literal)
     parts, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, path, capacity=512).collect():
         assert 0 < r.length <= 512
