@@ -1,12 +1,14 @@
-"""Perplexity under a language model of trusted text, with limits by language.
+"""Perplexity under language models of trusted text, with limits by language.
 
-The model is an interpolated modified Kneser-Ney n-gram model over characters.
+Two models judge a document. Word pairs, in any script, are priced by a table
+that grows with the trusted texts (see ``word_pairs``). The other model shows
+odd spelling: an interpolated modified Kneser-Ney n-gram model over characters.
 Characters fall into 32 symbols, so all runs of ORDER symbols fit a table of
 ``32 ** ORDER`` probabilities whatever the size of the corpus. Counts are
 gathered from every trusted document, and each order's discounted shares come
 from a join of n-gram with context counts, sharded by context.
 
-A document is rejected if its perplexity exceeds a high quantile of the trusted
+A document is rejected if either perplexity exceeds a high quantile of the trusted
 documents' perplexities in its language. The mean over a short text scatters
 widely, so perplexities are compared after taking off three standard errors.
 """
@@ -17,9 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerhawk.llm import word_pairs
 from ledgerhawk.session import cut_lineage
 
 ORDER = 4
@@ -120,32 +123,69 @@ class Model:
         return float(np.exp(found.mean(dtype=np.float64))), float(np.exp(3 * self.spread / np.sqrt(len(found))))
 
 
+def _limits(scored: DataFrame, name: str, slack: float = 1 + SLACK) -> tuple[DataFrame, float | None]:
+    """The highest ``least`` to accept by ``_lang``, in a column called ``name``, and for all languages together."""
+    quantile = F.percentile_approx("least", F.lit(QUANTILE), F.lit(10_000)) * slack
+    by_lang = (scored.where("_lang is not null").groupBy("_lang").agg(quantile.alias(name), F.count("*").alias("n"))
+               .orderBy(F.desc("n"), "_lang").limit(MAX_LANGUAGES).drop("n"))
+    return by_lang, scored.agg(quantile).first()[0]
+
+
+def _word_scores(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Perplexity by word pairs and its factor for each mark, and the slack of a word.
+
+    The first frame holds ``docs``, the second trusted ``texts`` priced without
+    their own counts. A word's perplexity is the product over its characters,
+    so each of them brings its SLACK.
+    """
+    priced = cut_lineage(word_pairs.price(docs, texts).where("places > 0"))
+    total, cost, squares = priced.where("own").agg(F.sum("places"), F.sum("cost"), F.sum("squares")).first()
+    spread = max(0.0, squares / total - (cost / total) ** 2) ** 0.5 if total else 0.0
+    # Trusted texts have at most as many different pairs as places, and room is left for as many unseen ones.
+    places = (total or 1) * (1 + word_pairs.UNSEEN)
+    scored = priced.select("mark", "own", (F.exp(F.col("cost") / F.col("places")) * places).alias("_word_perplexity"),
+                           F.exp(3 * spread / F.sqrt("places")).alias("_word_factor"))
+    chars = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / (total or 1)
+    words, own_words = (scored.where(F.col("own") == own).drop("own").dropDuplicates(["mark"]) for own in (False, True))
+    return words, own_words, (1 + SLACK) ** chars
+
+
 def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              lang_col: str = "lang") -> DataFrame:
-    """``docs`` with ``_perplexity``, ``_limit`` and ``_kept``.
+    """``docs`` with ``_perplexity``, ``_limit``, ``_word_perplexity``, ``_word_limit`` and ``_kept``.
 
-    ``trusted`` holds ids of trusted documents in ``id_col``. The limit is the
-    QUANTILE of trusted perplexities in the row's language, plus SLACK of it
-    and the text's own standard errors; a null language, one without trusted
+    ``trusted`` holds ids of trusted documents in ``id_col``. A document is
+    kept if neither perplexity is over its limit. A limit is the QUANTILE of
+    trusted perplexities in the row's language, plus SLACK and the
+    text's own standard errors; a null language, one without trusted
     documents, or one beyond the MAX_LANGUAGES most common takes that of all
     trusted documents. Null and empty texts have perplexity 1 and are kept.
     Without trusted documents nothing is rejected. Repeated rows are judged
     alike.
     """
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
+    marked = docs.withColumn("_mark", F.xxhash64(id_col, text_col))
     # Hashing the ids spares sorting the texts, and keeps one plan however many ids there are.
-    texts = docs.select(id_col, text_col).join(ids.hint("shuffle_hash"), id_col, "left_semi").select(text_col)
-    model = docs.sparkSession.sparkContext.broadcast(Model(texts))
+    texts = cut_lineage(marked.where(F.length(text_col) > 0).join(ids.hint("shuffle_hash"), id_col, "left_semi").select(
+        F.col("_mark").alias("mark"), F.col(lang_col).alias("_lang"), F.col(text_col).alias("text")))
+    model = docs.sparkSession.sparkContext.broadcast(Model(texts.select("text")))
     score = F.udf(lambda text: model.value.score(text), "struct<perplexity:double,factor:double>", useArrow=True)
-    scored = cut_lineage(
-        docs.where(F.length(text_col) > 0).select(id_col, F.col(lang_col).alias("_lang"), score(text_col).alias("s"))
-        .join(ids, id_col, "left_semi").select("_lang", (F.col("s.perplexity") / F.col("s.factor")).alias("least")))
-    quantile = F.percentile_approx("least", F.lit(QUANTILE), F.lit(10_000)) * (1 + SLACK)
-    by_lang = (scored.where("_lang is not null").groupBy("_lang").agg(quantile.alias("_own"), F.count("*").alias("n"))
-               .orderBy(F.desc("n"), "_lang").limit(MAX_LANGUAGES).drop("n"))
-    common = scored.agg(quantile).first()[0]
-    limit = F.coalesce("_own", F.lit(common).cast("double"), F.lit(float("inf"))) * F.col("_score.factor")
-    return (docs.withColumn("_score", score(text_col))
-            .join(F.broadcast(by_lang), F.col(lang_col) == F.col("_lang"), "left")
-            .withColumns({"_perplexity": F.col("_score.perplexity"), "_limit": limit})
-            .withColumn("_kept", F.col("_perplexity") <= F.col("_limit")).drop("_lang", "_own", "_score"))
+    by_char, char_limit = _limits(cut_lineage(texts.select("_lang", score("text").alias("s")).select(
+        "_lang", (F.col("s.perplexity") / F.col("s.factor")).alias("least"))), "_own")
+    words, own_words, slack = _word_scores(
+        marked.select(F.col("_mark").alias("mark"), F.col(text_col).alias("text")), texts)
+    by_word, word_limit = _limits(cut_lineage(texts.select("mark", "_lang").join(own_words, "mark").select(
+        "_lang", (F.col("_word_perplexity") / F.col("_word_factor")).alias("least"))), "_own_words", slack)
+
+    def limit(own: str, common: float | None, factor: str) -> Column:
+        return F.coalesce(own, F.lit(common).cast("double"), F.lit(float("inf"))) * F.coalesce(factor, F.lit(1.0))
+
+    return (marked.withColumn("_score", score(text_col))
+            .join(words.withColumnRenamed("mark", "_mark"), "_mark", "left")
+            .join(F.broadcast(by_char.join(by_word, "_lang", "left")), F.col(lang_col) == F.col("_lang"), "left")
+            .withColumns({"_perplexity": F.col("_score.perplexity"), "_limit": limit("_own", char_limit, "_score.factor"),
+                          "_word_perplexity": F.coalesce("_word_perplexity", F.lit(1.0)),
+                          "_word_limit": limit("_own_words", word_limit, "_word_factor")})
+            .withColumn("_kept", (F.col("_perplexity") <= F.col("_limit"))
+                        & (F.col("_word_perplexity") <= F.col("_word_limit")))
+            .drop("_mark", "_lang", "_own", "_own_words", "_word_factor", "_score"))

@@ -1,0 +1,120 @@
+"""Perplexity of texts by the pairs of words that trusted texts hold.
+
+The table of pairs grows with the trusted texts. It is spread over shards of
+bounded size, and each text's pairs are counted and sent to the shards that
+hold them, packed by the chunk, so a common pair costs each text one entry. A
+trusted text is priced without its own counts, as if it had not been counted.
+"""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Scripts written without spaces are taken by the character, like signs.
+WORD = re.compile(r"[^\W฀-໿က-႟ក-៿぀-ヿ㐀-鿿]+|\S")
+PRIME = np.uint64(0x9E3779B185EBCA87)
+UNSEEN = 0.1
+SHARD_BYTES = 16 << 20
+CHUNK_PAIRS = 2 << 20
+KEY_BYTES = 5
+PACKED = "chunk long, shard long, own boolean, head boolean, docs binary, pairs binary, counts binary"
+PRICED = "chunk long, own boolean, head boolean, docs binary, sums binary"
+
+
+def pair_hashes(text: str) -> np.ndarray:
+    """A hash of each word with the word before it."""
+    words = WORD.findall(text.lower())
+    own = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    before = np.concatenate([np.zeros(1, np.uint64), own])[:-1]
+    return (before ^ (before >> np.uint64(29))) * PRIME + own
+
+
+def _packed(held: list[tuple], chunk: int, shards: int, own: bool) -> pa.RecordBatch:
+    """One row for each shard that a chunk's pairs belong to, and one with the texts' marks and lengths."""
+    marks, pairs, counts = zip(*held)
+    docs = np.repeat(np.arange(len(held), dtype=np.uint32), [len(p) for p in pairs])
+    lengths = np.array([c.sum() for c in counts], "<u4")
+    pairs, counts = np.concatenate(pairs), np.concatenate(counts).astype("<u4")
+    shard = (pairs >> np.uint64(8 * KEY_BYTES)).astype(np.int64) % shards
+    order = np.argsort(shard, kind="stable")
+    rows = [(chunk, chunk % shards, own, True, np.array(marks, "<i8").tobytes(), b"", lengths.tobytes())]
+    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        if len(part):
+            keys = pairs[part].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            rows.append((chunk, int(shard[part[0]]), own, False, docs[part].tobytes(), keys.tobytes(), counts[part].tobytes()))
+    names = [field.split()[0] for field in PACKED.split(", ")]
+    return pa.record_batch(dict(zip(names, map(pa.array, zip(*rows)))))
+
+
+def _pack(texts: DataFrame, shards: int, own: bool) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for mark, text in zip(batch.column(0), batch.column(1)):
+                held.append((mark.as_py(), *np.unique(pair_hashes(text.as_py()), return_counts=True)))
+                size += len(held[-1][1]) + 1
+                if size >= CHUNK_PAIRS:
+                    yield _packed(held, chunk, shards, own)
+                    chunk, held, size = chunk + 1, [], 0
+        if held:
+            yield _packed(held, chunk, shards, own)
+
+    return texts.select("mark", "text").where("text is not null").mapInArrow(run, PACKED)
+
+
+def _price(table: pa.Table) -> pa.Table:
+    """For each chunk in a shard, the texts' summed costs and squared costs of the shard's pairs."""
+    rows = table.to_pylist()
+    out = [(r["chunk"], r["own"], True, r["docs"], r["counts"]) for r in rows if r["head"]]
+    rows = [r for r in rows if not r["head"]]
+    if rows:
+        counts = [np.frombuffer(r["counts"], "<u4") for r in rows]
+        sizes = [len(c) for c in counts]
+        keys = np.zeros((sum(sizes), 8), np.uint8)
+        keys[:, :KEY_BYTES] = np.frombuffer(b"".join(r["pairs"] for r in rows), np.uint8).reshape(-1, KEY_BYTES)
+        counts, own = np.concatenate(counts).astype(np.float64), np.repeat([r["own"] for r in rows], sizes)
+        at = np.unique(keys.view("<u8").ravel(), return_inverse=True)[1]
+        trusted = np.bincount(at, counts * own)
+        cost = -np.log(trusted[at] - counts * own + UNSEEN)
+        sums = np.stack([cost * counts, cost * cost * counts], axis=1)
+        for r, end, size in zip(rows, np.cumsum(sizes), sizes):
+            docs, first = np.unique(np.frombuffer(r["docs"], "<u4"), return_index=True)
+            part = np.add.reduceat(sums[end - size:end], first, axis=0).astype("<f4")
+            out.append((r["chunk"], r["own"], False, docs.tobytes(), part.tobytes()))
+    names = [field.split()[0] for field in PRICED.split(", ")]
+    return pa.table(dict(zip(names, map(pa.array, zip(*out)))))
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    rows = table.to_pylist()
+    head = next(r for r in rows if r["head"])
+    marks, places = np.frombuffer(head["docs"], "<i8"), np.frombuffer(head["sums"], "<u4")
+    sums = np.zeros((len(marks), 2))
+    for r in rows:
+        if not r["head"]:
+            sums[np.frombuffer(r["docs"], "<u4")] += np.frombuffer(r["sums"], "<f4").reshape(-1, 2)
+    return pa.table({"mark": marks, "own": np.full(len(marks), head["own"]), "places": places.astype(np.int64),
+                     "cost": sums[:, 0], "squares": sums[:, 1]})
+
+
+def price(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``mark``, ``own``, ``places``, ``cost`` and ``squares`` of each text.
+
+    Both frames have the columns ``mark`` (long) and ``text``. Rows of
+    ``trusted`` come with ``own`` set. ``cost`` sums ``-log(n + UNSEEN)`` over
+    the text's places, where ``n`` is how often trusted texts hold the pair.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, math.ceil(size / SHARD_BYTES))
+    packed = _pack(texts, shards, False).union(_pack(trusted, shards, True))
+    return (packed.groupBy("shard").applyInArrow(_price, PRICED).groupBy("chunk", "own")
+            .applyInArrow(_gather, "mark long, own boolean, places long, cost double, squares double"))

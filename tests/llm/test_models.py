@@ -55,6 +55,21 @@ def test_quality_model_rejects_noise(spark, odd_docs, no_docs):
     assert quality_model.classify(no_docs, trusted).count() == 0
 
 
+def test_quality_model_rejects_foreign_gibberish_and_shuffled_words(spark):
+    """All texts are made up: phrases in Cyrillic letters, the same words shuffled, and random letters."""
+    rng = random.Random(3)
+    letters = "абвгдежзиклмнопрстуфхцчшыэюя"
+    word = lambda: "".join(rng.choice(letters) for _ in range(rng.randint(3, 8)))
+    phrases = [" ".join(word() for _ in range(6)) for _ in range(40)]
+    good = [" ".join(rng.choice(phrases) for _ in range(20)) for _ in range(80)]
+    shuffled = [" ".join(rng.sample(text.split(), 120)) for text in good[:10]]
+    random_letters = [" ".join(word() for _ in range(120)) for _ in range(10)]
+    docs = spark.createDataFrame([(i, text, "ru") for i, text in enumerate(good + shuffled + random_letters)],
+                                 "doc_id long, text string, lang string")
+    kept = quality_model.classify(docs, docs.where("doc_id < 60").select("doc_id")).where("_kept")
+    assert {r.doc_id for r in kept.collect()} == set(range(80))
+
+
 def test_fill_comes_closest():
     rng = random.Random(2)
     for _ in range(300):
