@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerhawk.llm import (decontaminate, language_id, line_dedup, packing, pii, quality_model, quality_rules, secrets,
-                            simhash, warc)
+from ledgerhawk.llm import (decontaminate, exact_copies, language_id, line_dedup, packing, pii, quality_model, quality_rules,
+                            secrets, simhash, warc)
 from ledgerhawk.llm.text import span_list
 from ledgerhawk.session import work_dir
 
@@ -101,3 +101,9 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.classify(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).select(
         "doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_limit").alias("limit"),
         F.col("_word_perplexity").alias("word_perplexity"), F.col("_word_limit").alias("word_limit"), F.col("_kept").alias("kept"))
+
+
+def exact_copies_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays for each one, and the size of their group of exact copies."""
+    return exact_copies.find_copies(table(spark, data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
