@@ -11,7 +11,6 @@ tables of a fixed size that tasks sum up before anything is shuffled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -25,7 +24,6 @@ EXTRA_BITS = 24
 MAX_LANGUAGES = 1024
 AMBIGUOUS = 0.1
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 PREDICTION = "struct<lang_pred:string,score:double,ambiguous:boolean>"
 
 
@@ -67,7 +65,7 @@ class LanguageModel:
         self.trust = np.maximum(margins.min(axis=0), 1e-3)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         counts = gram_counts(text)
         margins = counts @ self.weights / counts.sum() / self.trust
@@ -97,11 +95,12 @@ def train(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     ``und`` for every text.
     """
     known = rows.select(text_col, lang_col).where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    n = known.select(lang_col).distinct().count()
+    if n > MAX_LANGUAGES:
+        raise ValueError(f"{n} languages; at most {MAX_LANGUAGES} are supported")
     table = (known.mapInArrow(_count, "lang string, bucket long, n long")
              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(table["lang"].unique())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; at most {MAX_LANGUAGES} are supported")
     sums = np.zeros((len(languages), BUCKETS))
     sums[np.searchsorted(languages, table["lang"]), table["bucket"]] = table["n"]
     return LanguageModel(languages, sums)

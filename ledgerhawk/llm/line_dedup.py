@@ -31,7 +31,7 @@ def _marked(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> Data
             .select("id", "version", "place", ascii_lower(key).alias("key"))
             .where(F.length("key") >= min_chars)
             .select("id", "version", "place", F.xxhash64("key").alias("h1"),
-                    F.xxhash64("key", F.lit(1)).alias("h2")))
+                    F.xxhash64(F.lit(1), "key").alias("h2")))
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS,
@@ -47,20 +47,23 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     All other columns stay as they are.
     """
     lines = _marked(docs, id_col, text_col, min_chars)
-    shared = (lines.groupBy("h1", "h2").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper"))
-              .where(F.col("n") >= min_docs).select("h1", "h2", "keeper"))
+    # A line's documents are told apart by (line, id) first and counted within tasks, so that no task gets all rows of a
+    # common line. The grouping key is a struct, which makes the join deal out both sides itself and split such lines.
+    shared = (lines.select("h1", "h2", "id").distinct().groupBy(F.struct("h1", "h2").alias("line"))
+              .agg(F.count("id").alias("n"), F.max("id").alias("keeper"))
+              .where(F.col("n") >= min_docs).select("line.h1", "line.h2", "keeper"))
     lost = (lines.join(shared, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
             .groupBy("id", "version").agg(F.collect_set("place").alias("_lost")))
     rows = docs.join(lost.hint("shuffle_hash"),
                      docs[id_col].eqNullSafe(lost["id"]) & (F.xxhash64(docs[text_col]) == lost["version"]), "left")
+    places_lost, text = lost["_lost"], docs[text_col]
 
     def kept(line: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), F.col("_lost"))
+        places = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), places_lost)
         return F.array_join(F.transform(places, lambda i: F.get(line, i)), "\n")
 
-    text = F.col(text_col)
     return rows.select(
-        *[F.when(F.col("_lost").isNull(), F.coalesce(text, F.lit(""))).otherwise(let(_lines(text), kept)).alias(c)
+        *[F.when(places_lost.isNull(), F.coalesce(text, F.lit(""))).otherwise(let(_lines(text), kept)).alias(c)
           if c == text_col else docs[c] for c in docs.columns],
         F.size(_lines(text)).cast("long").alias("_n_lines"),
-        F.coalesce(F.size("_lost"), F.lit(0)).cast("long").alias("_n_dropped"))
+        F.coalesce(F.size(places_lost), F.lit(0)).cast("long").alias("_n_dropped"))

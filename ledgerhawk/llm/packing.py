@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 8 << 20
+ROW_BYTES = 32
 PIECES_TYPE = "array<struct<start:long,length:long,ids:binary,doc_tokens:long>>"
 
 
@@ -125,11 +126,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     are packed as documents of their own. An empty table gives no pieces.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(tokenizer_path, end_id))
-    size = docs.agg(F.sum(F.octet_length(text_col) + 1)).first()[0] or 0
+    size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES)).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_BYTES))
     cut = F.udf(lambda text: tokenizer.value.pieces(text, capacity), PIECES_TYPE, useArrow=True)
-    pieces = (docs.select(id_col, F.inline(cut(F.col(text_col))))
-              .withColumn("mark", F.xxhash64(id_col, "start", "ids")).withColumn("shard", F.pmod("mark", F.lit(shards))))
+    # Rows without an id may be alike, so they are told apart by their place in the input.
+    row = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id())
+    pieces = (docs.select(id_col, row.alias("row"), F.inline(cut(F.col(text_col))))
+              .withColumn("mark", F.xxhash64(id_col, "row", "start", "ids")).drop("row").withColumn("shard", F.pmod("mark", F.lit(shards))))
     id_type = docs.schema[id_col].dataType.simpleString()
     return pieces.groupBy("shard").applyInArrow(
         lambda table: _place(table, capacity),

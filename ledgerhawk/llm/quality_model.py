@@ -1,191 +1,216 @@
-"""Perplexity under language models of trusted text, with limits by language.
-
-Two models judge a document. Word pairs, in any script, are priced by a table
-that grows with the trusted texts (see ``word_pairs``). The other model shows
-odd spelling: an interpolated modified Kneser-Ney n-gram model over characters.
-Characters fall into 32 symbols, so all runs of ORDER symbols fit a table of
-``32 ** ORDER`` probabilities whatever the size of the corpus. Counts are
-gathered from every trusted document, and each order's discounted shares come
-from a join of n-gram with context counts, sharded by context.
-
-A document is rejected if either perplexity exceeds a high quantile of the trusted
-documents' perplexities in its language. The mean over a short text scatters
-widely, so perplexities are compared after taking off three standard errors.
+"""Quality of documents by their perplexity under a language model of trusted text.
+
+The model is an interpolated modified Kneser-Ney n-gram model over all UTF-16
+units, so it sees every script and grows with the trusted texts. Documents and
+trusted ids are dealt by id into chunks of bounded size. A chunk counts its
+distinct n-grams once. The counts are joined with the model's, sharded by
+n-gram, and what the model knows about them returns to the chunk, where
+all its documents are priced. No shard grows with one common n-gram, since a
+chunk asks for it once, and texts are shuffled once.
+
+A mean over a whole text hides a few foreign words. So a document is judged by
+the perplexity of the whole text, of its hardest characters and of its hardest
+short runs. Limits are high quantiles by language over trusted documents that
+the model never saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhawk.llm import word_pairs
 from ledgerhawk.session import cut_lineage
 
 ORDER = 4
-SYMBOL_BITS = 5
-QUANTILE = 0.995
-SLACK = 0.05
-MAX_LANGUAGES = 1000
-
-
-def _symbols() -> np.ndarray:
-    """Symbol of each UTF-8 byte: white space, capital, beyond ASCII, digit, stop, other sign, or a letter a-z."""
-    table = np.full(256, 5, np.uint32)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    table[65:91], table[128:], table[48:58] = 1, 2, 3
-    table[[ord(c) for c in ".,;:'-"]] = 4
-    table[97:123] = np.arange(6, 32)
-    return table
+UNIT_BITS = 16
+CHUNK_BYTES = 16 << 20
+HELD_OUT = 5
+QUANTILE = 0.997
+LEAST_HELD = 20
+SPARE = 30
+HARD_CHARS = 0.02
+HARD_RUNS = 0.005
+SCORES = ["perplexity", "hard_chars", "hard_runs"]
+MASKS = [(1 << UNIT_BITS * k) - 1 for k in range(ORDER)]
+
+
+def grams(text: str) -> np.ndarray:
+    """ORDER units up to each unit of the text, packed into one number; the text starts after empty lines."""
+    units = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-16-le"), "<u2").astype(np.uint64)
+    units = np.maximum(units, 1)  # a missing unit is 0
+    n = len(units) - ORDER + 1
+    out = np.zeros(n, np.uint64)
+    for i in range(ORDER):
+        out = out << np.uint64(UNIT_BITS) | units[i:i + n]
+    return out
 
 
-SYMBOLS = _symbols()
+def _texts(chunk: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The chunk's documents, which of them are trusted, and which of those are held out of the model."""
+    marks = set(chunk.filter(chunk["trusted"])["id"].to_pylist())
+    docs = chunk.filter(pa.compute.invert(chunk["trusted"]))
+    trusted = np.array([i in marks for i in docs["id"].to_pylist()], bool)
+    return docs, trusted, trusted & (docs["hash"].to_numpy() % HELD_OUT == 0)
 
 
-def grams(text: str | None) -> np.ndarray:
-    """All runs of ORDER symbols as numbers; the text starts after a stop and a space."""
-    raw = SYMBOLS[np.frombuffer((".  " + (text or "")).encode(), np.uint8)]
-    n = len(raw) - ORDER + 1
-    out = np.zeros(max(0, n), np.uint32)
-    for i in range(ORDER):
-        out = out << SYMBOL_BITS | raw[i:i + n]
-    return out
+def _count(chunk: pa.Table) -> pa.Table:
+    """Distinct n-grams of all orders in a chunk. ``n`` counts the longest ones in trusted texts."""
+    docs, trusted, held = _texts(chunk)
+    texts = docs["text"].to_pylist()
+    model = [grams(t) for t, counted in zip(texts, trusted & ~held) if counted and t]
+    other = [grams(t) for t, counted in zip(texts, trusted & ~held) if not counted and t]
+    seen, n = np.unique(np.concatenate([*model, np.empty(0, np.uint64)]), return_counts=True)
+    rest = np.setdiff1d(pa.array(np.concatenate([*other, np.empty(0, np.uint64)])).unique().to_numpy(), seen)
+    longest = np.concatenate([seen, rest])
+    shorter = np.concatenate([longest >> np.uint64(UNIT_BITS), *[longest & np.uint64(m) for m in MASKS]])
+    shorter = np.unique(np.concatenate([shorter, *[shorter & np.uint64(m) for m in MASKS[1:-1]]]))
+    found = np.concatenate([longest, shorter]).view(np.int64)
+    return pa.table({"chunk": np.full(len(found), chunk["chunk"][0].as_py()), "gram": found,
+                     "n": np.concatenate([n, np.zeros(len(found) - len(n), np.int64)])})
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(1 << SYMBOL_BITS * ORDER, np.int64)
-    for batch in batches:
-        for text in batch.column(0):
-            found, n = np.unique(grams(text.as_py()), return_counts=True)
-            total[found] += n
-    seen = np.flatnonzero(total)
-    yield pa.record_batch({"gram": seen, "n": total[seen]})
+def _order(gram: Column) -> Column:
+    return sum((F.shiftrightunsigned(gram, UNIT_BITS * k) != 0).cast("int") for k in range(ORDER))
 
 
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over the one text column of ``texts``, summed within tasks first."""
-    return texts.mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _suffix(gram: Column, units: int) -> Column:
+    return gram.bitwiseAND(MASKS[units])
 
 
-def _level(counts: DataFrame) -> tuple[np.ndarray, ...]:
-    """Grams with their discounted shares of their contexts, and contexts with the mass left to lower orders."""
-    ones, twos, threes, fours = counts.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
-    rate = ones / (ones + 2 * twos) if ones else 0.0
-    # Kept inside these bounds, so that every context leaves something to lower orders.
-    cuts = [min(0.9 * i, max(0.1, i - (i + 1) * rate * more / here)) if here and ones else 0.5
-            for i, here, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    held = counts.select("gram", "n", cut.alias("cut"), F.shiftright("gram", SYMBOL_BITS).alias("context"))
-    contexts = held.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
-    shares = held.join(contexts, "context").select("gram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("own"))
-    return tuple(column.to_numpy() for frame in (shares, contexts.select("context", "left")) for column in frame.toArrow().columns)
+def language_model(counts: DataFrame) -> DataFrame:
+    """What the model knows of each n-gram, given ``gram`` and ``n`` of the longest ones.
 
+    ``own`` is its discounted count. ``total`` and ``left`` sum the counts and
+    the discounts of the n-grams that lengthen it by a unit. Orders below the
+    highest count distinct left neighbours. Discounts for counts of 1, 2 and
+    more follow from how many n-grams of the order occur 1 to 4 times.
+    """
+    gram = F.col("gram")
+    kinds = counts.select(F.explode(F.array(gram, *[_suffix(gram, k) for k in range(2, ORDER)])).alias("gram")).distinct()
+    shorter = F.coalesce(*[F.when(F.shiftrightunsigned(gram, UNIT_BITS * k) != 0, _suffix(gram, k)) for k in range(ORDER - 1, 0, -1)])
+    levels = counts.union(kinds.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))).withColumn("order", _order(gram))
+    ones, twos, threes, fours = (F.count_if(F.col("n") == i) for i in range(1, 5))
+    rate = ones / (ones + 2 * twos)
+
+    def cut(i: int, here: Column, more: Column) -> Column:
+        # Kept inside these bounds, so that every context leaves something to lower orders.
+        return F.when((ones > 0) & (here > 0), F.least(F.lit(0.9 * i), F.greatest(F.lit(0.1), i - (i + 1) * rate * more / here))) \
+            .otherwise(0.5)
+
+    cuts = levels.groupBy("order").agg(cut(1, ones, twos).alias("cut1"), cut(2, twos, threes).alias("cut2"),
+                                       cut(3, threes, fours).alias("cut3"))
+    own = levels.join(F.broadcast(cuts), "order").select(
+        "gram", "n", F.when(F.col("n") == 1, F.col("cut1")).when(F.col("n") == 2, F.col("cut2")).otherwise(F.col("cut3")).alias("cut"))
+    none = F.lit(None).cast("double")
+    contexts = own.groupBy(F.shiftrightunsigned("gram", UNIT_BITS).alias("gram")).agg(
+        none.alias("own"), F.sum("n").cast("double").alias("total"), F.sum("cut").alias("left"))
+    return own.select("gram", (F.col("n") - F.col("cut")).alias("own"), none.alias("total"), none.alias("left")).union(
+        contexts).groupBy("gram").agg(*[F.max(c).alias(c) for c in ("own", "total", "left")])
+
+
+def costs(found: np.ndarray, known: pa.Table) -> np.ndarray:
+    """Negative log probability of the last unit of each n-gram, from what the model knows."""
+    keys = known["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    keys = np.append(keys[order], np.uint64(0))
+    own, total, left = (np.append(np.nan_to_num(known[c].to_numpy()[order].astype(np.float64)), 0) for c in ("own", "total", "left"))
+
+    def at(grams: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(keys[:-1], grams)
+        return np.where(keys[place] == grams, place, len(keys) - 1)
+
+    p = np.full(len(found), 2.0 ** -UNIT_BITS)
+    for k in range(1, ORDER + 1):
+        gram = found & np.uint64(MASKS[k]) if k < ORDER else found
+        context, here = at(gram >> np.uint64(UNIT_BITS)), at(gram)
+        seen = total[context] > 0
+        p = np.where(seen, (own[here] + left[context] * p) / np.where(seen, total[context], 1), p)
+    return -np.log(p)
+
+
+def summary(cost: np.ndarray) -> tuple[float, ...]:
+    """Perplexity of a text, of its hardest characters, and of its hardest runs of ORDER characters."""
+    def hardest(values: np.ndarray, share: float) -> float:
+        n = 1 + int(len(values) * share)
+        return float(np.exp(np.partition(values, len(values) - n)[-n:].mean()))
+
+    sums = np.cumsum(np.append(0.0, cost))
+    width = min(ORDER, len(cost))
+    return float(np.exp(cost.mean())), hardest(cost, HARD_CHARS), hardest((sums[width:] - sums[:-width]) / width, HARD_RUNS)
+
+
+def _price(chunk: pa.Table, known: pa.Table) -> pa.Table:
+    """Scores of a chunk's documents; null and empty texts have perplexity 1."""
+    docs, trusted, held = _texts(chunk) if len(chunk) else (chunk, np.empty(0, bool), np.empty(0, bool))
+    found = [grams(t or "") for t in docs["text"].to_pylist()]
+    packed = pa.array(np.concatenate([*found, np.empty(0, np.uint64)])).dictionary_encode()
+    cost = costs(packed.dictionary.to_numpy(), known)[packed.indices.to_numpy()]
+    ends = np.cumsum([len(f) for f in found])
+    scores = [summary(cost[end - len(f):end]) if len(f) else (1.0,) * len(SCORES) for f, end in zip(found, ends)]
+    table = docs.select(["id", "lang", "hash"]).append_column("held", pa.array(held))
+    for name, column in zip(SCORES, zip(*scores) if scores else [()] * len(SCORES)):
+        table = table.append_column(name, pa.array(column, pa.float64()))
+    return table
 
-def probabilities(counts: DataFrame) -> np.ndarray:
-    """For every possible gram the probability of its last symbol after the others.
 
-    Orders below the highest count distinct left neighbours. Discounts for
-    counts of 1, 2 and more follow from how many grams occur 1 to 4 times.
-    """
-    p = np.full(1, 2.0 ** -SYMBOL_BITS)
-    levels = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1)
-        levels.append(levels[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    for order, level in enumerate(reversed(levels), 1):
-        gram, own, context, left = _level(level)
-        rest = np.ones(1 << SYMBOL_BITS * (order - 1))
-        rest[context] = left
-        lower = np.tile(p, 1 << SYMBOL_BITS) if order > 1 else np.repeat(p, 1 << SYMBOL_BITS)
-        p = np.repeat(rest, 1 << SYMBOL_BITS) * lower
-        p[gram] += own
-    return p
-
-
-class Model:
-    """The cost of every gram, a negative log probability, and how far costs scatter in trusted text."""
-
-    def __init__(self, texts: DataFrame) -> None:
-        counts = cut_lineage(gram_counts(texts))
-        self.cost = -np.log(probabilities(counts)).astype(np.float32)
-        gram, n = (column.to_numpy() for column in counts.select("gram", "n").toArrow().columns)
-        cost = self.cost[gram]
-        self.spread = float(np.sqrt(np.average((cost - np.average(cost, weights=n)) ** 2, weights=n))) if len(n) else 0.0
-
-    def score(self, text: str | None) -> tuple[float, float]:
-        """Perplexity of a text, and the factor that three standard errors make."""
-        if not text:
-            return 1.0, 1.0
-        found = self.cost[grams(text)]
-        return float(np.exp(found.mean(dtype=np.float64))), float(np.exp(3 * self.spread / np.sqrt(len(found))))
-
-
-def _limits(scored: DataFrame, name: str, slack: float = 1 + SLACK) -> tuple[DataFrame, float | None]:
-    """The highest ``least`` to accept by ``_lang``, in a column called ``name``, and for all languages together."""
-    quantile = F.percentile_approx("least", F.lit(QUANTILE), F.lit(10_000)) * slack
-    by_lang = (scored.where("_lang is not null").groupBy("_lang").agg(quantile.alias(name), F.count("*").alias("n"))
-               .orderBy(F.desc("n"), "_lang").limit(MAX_LANGUAGES).drop("n"))
-    return by_lang, scored.agg(quantile).first()[0]
-
-
-def _word_scores(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, float]:
-    """Perplexity by word pairs and its factor for each mark, and the slack of a word.
-
-    The first frame holds ``docs``, the second trusted ``texts`` priced without
-    their own counts. A word's perplexity is the product over its characters,
-    so each of them brings its SLACK.
-    """
-    priced = cut_lineage(word_pairs.price(docs, texts).where("places > 0"))
-    total, cost, squares = priced.where("own").agg(F.sum("places"), F.sum("cost"), F.sum("squares")).first()
-    spread = max(0.0, squares / total - (cost / total) ** 2) ** 0.5 if total else 0.0
-    # Trusted texts have at most as many different pairs as places, and room is left for as many unseen ones.
-    places = (total or 1) * (1 + word_pairs.UNSEEN)
-    scored = priced.select("mark", "own", (F.exp(F.col("cost") / F.col("places")) * places).alias("_word_perplexity"),
-                           F.exp(3 * spread / F.sqrt("places")).alias("_word_factor"))
-    chars = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / (total or 1)
-    words, own_words = (scored.where(F.col("own") == own).drop("own").dropDuplicates(["mark"]) for own in (False, True))
-    return words, own_words, (1 + SLACK) ** chars
-
-
-def classify(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             lang_col: str = "lang") -> DataFrame:
-    """``docs`` with ``_perplexity``, ``_limit``, ``_word_perplexity``, ``_word_limit`` and ``_kept``.
-
-    ``trusted`` holds ids of trusted documents in ``id_col``. A document is
-    kept if neither perplexity is over its limit. A limit is the QUANTILE of
-    trusted perplexities in the row's language, plus SLACK and the
-    text's own standard errors; a null language, one without trusted
-    documents, or one beyond the MAX_LANGUAGES most common takes that of all
-    trusted documents. Null and empty texts have perplexity 1 and are kept.
-    Without trusted documents nothing is rejected. Repeated rows are judged
-    alike.
+def score(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """``id``, ``lang``, ``hash`` (of the text), ``held`` and the SCORES of each row."""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).first()[0] or 0
+    # With fewer chunks than partitions Spark would deal the texts a second time.
+    chunks = max(math.ceil(size / CHUNK_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("hash"), F.lit(False).alias("trusted"))
+    marks = trusted.select(F.col(id_col).alias("id"), F.lit(None).cast(docs.schema[lang_col].dataType).alias("lang"),
+                           F.lit(None).cast("string").alias("text"), F.lit(0).cast("long").alias("hash"),
+                           F.lit(True).alias("trusted")).where("id is not null")
+    place = F.pmod(F.when(F.col("id").isNull(), F.col("hash")).otherwise(F.xxhash64("id")), F.lit(chunks))
+    dealt = rows.union(marks).withColumn("chunk", place).repartition(chunks, "chunk")
+    found = dealt.groupBy("chunk").applyInArrow(_count, "chunk long, gram long, n long").repartition("gram")
+    model = language_model(found.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")))
+    known = found.select("gram", "chunk").join(model, "gram").select("chunk", "gram", *[
+        F.col(c).cast("float").alias(c) for c in ("own", "total", "left")])
+    kept = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("id", "lang", "hash"))
+    return dealt.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        _price, f"{kept}, held boolean, " + ", ".join(f"{c} double" for c in SCORES))
+
+
+def _limit(name: str) -> Column:
+    """A high quantile of a score. Few documents can't show one, so up to three deviations are added, fewer the more they are."""
+    score = F.log(name)
+    spare = 3 * F.coalesce(F.stddev(score), F.lit(0.0)) * F.least(F.lit(1.0), SPARE / F.count(score))
+    return F.exp(F.percentile_approx(score, F.lit(QUANTILE), F.lit(10_000)) + spare).alias(f"{name}_limit")
+
+
+def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          lang_col: str = "lang") -> DataFrame:
+    """Scores, limits and verdict of each row.
+
+    Columns: ``id``, ``lang``, ``hash`` (of the text), each of the SCORES and its
+    ``_limit``, and ``kept``. ``trusted`` holds ids of trusted documents in
+    ``id_col``; a fifth of them, by their texts' hash, set the limits and are
+    held out of the model. A row is kept if no score exceeds the limit of its
+    language. A null language, or one with fewer than LEAST_HELD such
+    documents, takes the limits of all. Null and empty texts are kept. Without
+    trusted documents nothing is rejected. Repeated rows are judged alike. An
+    empty table gives no rows.
     """
-    ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
-    marked = docs.withColumn("_mark", F.xxhash64(id_col, text_col))
-    # Hashing the ids spares sorting the texts, and keeps one plan however many ids there are.
-    texts = cut_lineage(marked.where(F.length(text_col) > 0).join(ids.hint("shuffle_hash"), id_col, "left_semi").select(
-        F.col("_mark").alias("mark"), F.col(lang_col).alias("_lang"), F.col(text_col).alias("text")))
-    model = docs.sparkSession.sparkContext.broadcast(Model(texts.select("text")))
-    score = F.udf(lambda text: model.value.score(text), "struct<perplexity:double,factor:double>", useArrow=True)
-    by_char, char_limit = _limits(cut_lineage(texts.select("_lang", score("text").alias("s")).select(
-        "_lang", (F.col("s.perplexity") / F.col("s.factor")).alias("least"))), "_own")
-    words, own_words, slack = _word_scores(
-        marked.select(F.col("_mark").alias("mark"), F.col(text_col).alias("text")), texts)
-    by_word, word_limit = _limits(cut_lineage(texts.select("mark", "_lang").join(own_words, "mark").select(
-        "_lang", (F.col("_word_perplexity") / F.col("_word_factor")).alias("least"))), "_own_words", slack)
-
-    def limit(own: str, common: float | None, factor: str) -> Column:
-        return F.coalesce(own, F.lit(common).cast("double"), F.lit(float("inf"))) * F.coalesce(factor, F.lit(1.0))
-
-    return (marked.withColumn("_score", score(text_col))
-            .join(words.withColumnRenamed("mark", "_mark"), "_mark", "left")
-            .join(F.broadcast(by_char.join(by_word, "_lang", "left")), F.col(lang_col) == F.col("_lang"), "left")
-            .withColumns({"_perplexity": F.col("_score.perplexity"), "_limit": limit("_own", char_limit, "_score.factor"),
-                          "_word_perplexity": F.coalesce("_word_perplexity", F.lit(1.0)),
-                          "_word_limit": limit("_own_words", word_limit, "_word_factor")})
-            .withColumn("_kept", (F.col("_perplexity") <= F.col("_limit"))
-                        & (F.col("_word_perplexity") <= F.col("_word_limit")))
-            .drop("_mark", "_lang", "_own", "_own_words", "_word_factor", "_score"))
+    scored = cut_lineage(score(docs, trusted, id_col, text_col, lang_col))
+    held, limits = scored.where("held"), [_limit(c) for c in SCORES]
+    common = held.agg(*limits).first()
+    by_lang = (held.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
+               .where(F.col("n") >= LEAST_HELD).drop("n"))
+    own = {f"{c}_limit": F.coalesce(f"{c}_limit", F.lit(common[f"{c}_limit"]).cast("double"), F.lit(float("inf"))) for c in SCORES}
+    within = [F.col(c) <= F.col(f"{c}_limit") for c in SCORES]
+    return (scored.drop("held").join(by_lang, "lang", "left").withColumns(own)
+            .withColumn("kept", within[0] & within[1] & within[2]).select("id", *[c for c in scored.columns if c not in ("id", "held")], *own, "kept"))
+
+
+def keep_good(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+              lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    lost = judge(docs, trusted, id_col, text_col, lang_col).where("not kept").select("id", "hash").distinct()
+    return docs.join(lost, docs[id_col].eqNullSafe(lost["id"]) & F.xxhash64(docs[text_col]).eqNullSafe(lost["hash"]), "left_anti")

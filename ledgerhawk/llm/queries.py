@@ -97,10 +97,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity, its limit and the verdict for each document."""
-    return quality_model.classify(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).select(
-        "doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_limit").alias("limit"),
-        F.col("_word_perplexity").alias("word_perplexity"), F.col("_word_limit").alias("word_limit"), F.col("_kept").alias("kept"))
+    """Perplexities, their limits and the verdict for each document."""
+    return quality_model.judge(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), "lang", *[c for name in quality_model.SCORES for c in (name, f"{name}_limit")], "kept")
 
 
 def exact_copies_kept(spark: SparkSession, data_dir: str) -> DataFrame:

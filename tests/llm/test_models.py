@@ -28,6 +28,7 @@ def test_languages_of_held_out_documents(spark, odd_docs, no_docs):
     assert {r.p.lang_pred for r in odd if r.doc_id in (0, 1, 2, 3)} == {"und"}
     assert all(0 <= r.p.score <= 1 for r in odd)
     assert language_id.train(no_docs).predict("text") == ("und", 0.0, True)
+    assert [model.predict(t)[0] for t in ("²", "½ ½", "12_3")] == ["und"] * 3
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 8, 9, 40])
@@ -35,12 +36,51 @@ def test_codewords_differ(n):
     assert len({tuple(row) for row in language_id.codewords(n)}) == n
 
 
-def test_probabilities_sum_to_one(spark):
-    counts = quality_model.gram_counts(spark.createDataFrame([(prose(i, 50),) for i in range(9)] + [(None,)], "text string"))
-    p = quality_model.probabilities(counts)
-    assert len(p) == 1 << quality_model.SYMBOL_BITS * quality_model.ORDER
-    assert np.allclose(p.reshape(-1, 1 << quality_model.SYMBOL_BITS).sum(axis=1), 1)
-    assert p.min() > 0
+def plain_perplexities(trusted, texts, order=4):
+    """Interpolated modified Kneser-Ney over UTF-16 units, by dictionaries."""
+    def units(text):
+        raw = text.encode("utf-16-le")
+        return (10,) * (order - 1) + tuple(max(1, raw[i] | raw[i + 1] << 8) for i in range(0, len(raw), 2))
+
+    def runs(text, k):
+        u = units(text)
+        return [u[i - k + 1:i + 1] for i in range(order - 1, len(u))]
+
+    levels = {order: Counter(g for t in trusted for g in runs(t, order))}
+    for k in range(order - 1, 0, -1):
+        levels[k] = Counter(g[1:] for g in levels[k + 1])
+    cuts, follow = {}, defaultdict(list)
+    for k, level in levels.items():
+        n = [sum(v == i for v in level.values()) for i in range(5)]
+        rate = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+        cuts[k] = [min(0.9 * i, max(0.1, i - (i + 1) * rate * n[i + 1] / n[i])) if n[1] and n[i] else 0.5 for i in (1, 2, 3)]
+        for g, c in level.items():
+            follow[g[:-1]].append((c, cuts[k][min(c, 3) - 1]))
+
+    def p(g):
+        if not g:
+            return 2.0 ** -16
+        after = follow[g[:-1]]
+        if not after:
+            return p(g[1:])
+        c = levels[len(g)][g]
+        own = c - cuts[len(g)][min(c, 3) - 1] if c else 0
+        return (own + sum(cut for _, cut in after) * p(g[1:])) / sum(n for n, _ in after)
+
+    return [float(np.exp(-np.mean([np.log(p(g)) for g in runs(t, order)]))) if t else 1.0 for t in texts]
+
+
+def test_perplexities_equal_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "CHUNK_BYTES", 2000)
+    rng = random.Random(7)
+    texts = [prose(i, rng.randint(1, 60)) + rng.choice(["", " \U0001f600", "\néа\0"]) for i in range(120)] + ["", "x"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = {r.id: r for r in quality_model.score(docs, docs.where("doc_id < 70").select("doc_id"), "doc_id", "text", "lang").collect()}
+    held = {i for i, r in rows.items() if r.held}
+    assert held and held < set(range(70))
+    want = plain_perplexities([t for i, t in enumerate(texts[:70]) if i not in held], texts)
+    assert np.allclose([rows[i].perplexity for i in range(len(texts))], want, rtol=1e-5)
+    assert all(r.perplexity <= r.hard_chars * (1 + 1e-9) for r in rows.values())
 
 
 def test_quality_model_rejects_noise(spark, odd_docs, no_docs):
@@ -49,10 +89,10 @@ def test_quality_model_rejects_noise(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 80), "en") for i in range(80)] + [(100 + i, t, "en" if i % 2 else None) for i, t in enumerate(noise)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     trusted = docs.where("doc_id < 60").select("doc_id")
-    assert {r.doc_id for r in quality_model.classify(docs, trusted).where("_kept").collect()} == set(range(80))
-    assert quality_model.classify(odd_docs, odd_docs.select("doc_id")).count() == odd_docs.count()
-    assert quality_model.classify(docs, trusted.limit(0)).where("_kept").count() == len(rows)
-    assert quality_model.classify(no_docs, trusted).count() == 0
+    assert {r.doc_id for r in quality_model.keep_good(docs, trusted).collect()} == set(range(80))
+    assert quality_model.judge(odd_docs, odd_docs.select("doc_id")).count() == odd_docs.count()
+    assert quality_model.keep_good(docs, trusted.limit(0)).count() == len(rows)
+    assert quality_model.judge(no_docs, trusted).count() == 0
 
 
 def test_quality_model_rejects_foreign_gibberish_and_shuffled_words(spark):
@@ -66,7 +106,7 @@ def test_quality_model_rejects_foreign_gibberish_and_shuffled_words(spark):
     random_letters = [" ".join(word() for _ in range(120)) for _ in range(10)]
     docs = spark.createDataFrame([(i, text, "ru") for i, text in enumerate(good + shuffled + random_letters)],
                                  "doc_id long, text string, lang string")
-    kept = quality_model.classify(docs, docs.where("doc_id < 60").select("doc_id")).where("_kept")
+    kept = quality_model.keep_good(docs, docs.where("doc_id < 60").select("doc_id"))
     assert {r.doc_id for r in kept.collect()} == set(range(80))
 
 
