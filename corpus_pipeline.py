@@ -19,12 +19,12 @@ from ledgerhawk.session import work_dir
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return quality_model.classify(docs, trusted_ids(spark, sf_dir)).where("_kept").select(docs.columns)
+    """Drop documents that the quality classifier rejects. Null and empty texts stay."""
+    return quality_model.keep_good(docs, trusted_ids(spark, sf_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines out that many documents share; documents stay, with their new length."""
+    """Take lines out that many documents share; all documents stay, with their new length. A null text becomes empty."""
     cleaned = line_dedup.drop_shared_lines(docs).select(docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -32,17 +32,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id are one document, so one of them stays. Rows
-    without an id can't be told apart and all stay.
+    Texts without words are near copies of each other. A missing id counts as
+    the smallest. Rows that repeat an id with another text are documents of
+    their own; of rows that repeat id and text one stays.
     """
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"), SIMHASH_SHINGLE, SIMHASH_RADIUS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")).select(docs.columns))
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("row"), "text"), SIMHASH_SHINGLE, SIMHASH_RADIUS, "row")
+    first = groups.where("row = component_id").select(F.col("row").alias("first")).distinct()
+    return (docs.withColumn("row", row).join(first, F.col("row") == F.col("first"), "left_semi")
+            .dropDuplicates(["row"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, also an edited one. Null and empty texts stay."""
     return docs.where(F.size(decontaminate.leaks(F.col("text"), table(spark, sf_dir, "benchmark"))) == 0)
 
 
