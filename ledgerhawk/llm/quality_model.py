@@ -17,9 +17,11 @@ the model never saw.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from ledgerhawk.session import cut_lineage
 ORDER = 4
 UNIT_BITS = 16
 CHUNK_BYTES = 16 << 20
+BLOCK_CHARS = 1 << 20
 HELD_OUT = 5
 QUANTILE = 0.997
 LEAST_HELD = 20
@@ -50,21 +53,40 @@ def grams(text: str) -> np.ndarray:
 
 
 def _texts(chunk: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The chunk's documents, which of them are trusted, and which of those are held out of the model."""
+    """The chunk's documents, which of them the model counts, and which trusted ones are held out of it."""
     marks = set(chunk.filter(chunk["trusted"])["id"].to_pylist())
-    docs = chunk.filter(pa.compute.invert(chunk["trusted"]))
+    docs = chunk.filter(pc.invert(chunk["trusted"]))
     trusted = np.array([i in marks for i in docs["id"].to_pylist()], bool)
-    return docs, trusted, trusted & (docs["hash"].to_numpy() % HELD_OUT == 0)
+    held = trusted & (docs["hash"].to_numpy() % HELD_OUT == 0)
+    return docs, trusted & ~held, held
+
+
+def _blocks(texts: list[str]) -> Iterator[list[np.ndarray]]:
+    """The n-grams of each text, a bounded number of characters at a time."""
+    block, size = [], 0
+    for text in texts:
+        block.append(grams(text))
+        size += len(block[-1])
+        if size > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _distinct(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of some texts, and how often they occur."""
+    parts = [pa.array(np.concatenate(block)).value_counts() for block in _blocks(texts)]
+    seen, at = np.unique(np.concatenate([np.empty(0, np.uint64), *[p.field(0).to_numpy() for p in parts]]), return_inverse=True)
+    return seen, np.bincount(at, np.concatenate([np.empty(0), *[p.field(1).to_numpy() for p in parts]]), len(seen)).astype(np.int64)
 
 
 def _count(chunk: pa.Table) -> pa.Table:
     """Distinct n-grams of all orders in a chunk. ``n`` counts the longest ones in trusted texts."""
-    docs, trusted, held = _texts(chunk)
-    texts = docs["text"].to_pylist()
-    model = [grams(t) for t, counted in zip(texts, trusted & ~held) if counted and t]
-    other = [grams(t) for t, counted in zip(texts, trusted & ~held) if not counted and t]
-    seen, n = np.unique(np.concatenate([*model, np.empty(0, np.uint64)]), return_counts=True)
-    rest = np.setdiff1d(pa.array(np.concatenate([*other, np.empty(0, np.uint64)])).unique().to_numpy(), seen)
+    docs, counted, _ = _texts(chunk)
+    texts = [t or "" for t in docs["text"].to_pylist()]
+    seen, n = _distinct([t for t, own in zip(texts, counted) if own])
+    rest = np.setdiff1d(_distinct([t for t, own in zip(texts, counted) if not own])[0], seen, assume_unique=True)
     longest = np.concatenate([seen, rest])
     shorter = np.concatenate([longest >> np.uint64(UNIT_BITS), *[longest & np.uint64(m) for m in MASKS]])
     shorter = np.unique(np.concatenate([shorter, *[shorter & np.uint64(m) for m in MASKS[1:-1]]]))
@@ -112,24 +134,30 @@ def language_model(counts: DataFrame) -> DataFrame:
         contexts).groupBy("gram").agg(*[F.max(c).alias(c) for c in ("own", "total", "left")])
 
 
-def costs(found: np.ndarray, known: pa.Table) -> np.ndarray:
-    """Negative log probability of the last unit of each n-gram, from what the model knows."""
-    keys = known["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    keys = np.append(keys[order], np.uint64(0))
-    own, total, left = (np.append(np.nan_to_num(known[c].to_numpy()[order].astype(np.float64)), 0) for c in ("own", "total", "left"))
+class Prices:
+    """Negative log probabilities, from what the model knows of a chunk's n-grams."""
+
+    def __init__(self, known: pa.Table) -> None:
+        keys = known["gram"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        # The last place stands for all that the model doesn't know.
+        self.keys = np.append(keys[order], np.uint64(0))
+        self.own, self.total, self.left = (
+            np.append(np.nan_to_num(known[c].to_numpy()[order].astype(np.float64)), 0) for c in ("own", "total", "left"))
 
-    def at(grams: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(keys[:-1], grams)
-        return np.where(keys[place] == grams, place, len(keys) - 1)
+    def _at(self, found: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.keys[:-1], found)
+        return np.where(self.keys[place] == found, place, len(self.keys) - 1)
 
-    p = np.full(len(found), 2.0 ** -UNIT_BITS)
-    for k in range(1, ORDER + 1):
-        gram = found & np.uint64(MASKS[k]) if k < ORDER else found
-        context, here = at(gram >> np.uint64(UNIT_BITS)), at(gram)
-        seen = total[context] > 0
-        p = np.where(seen, (own[here] + left[context] * p) / np.where(seen, total[context], 1), p)
-    return -np.log(p)
+    def costs(self, found: np.ndarray) -> np.ndarray:
+        """The cost of the last unit of each n-gram."""
+        p = np.full(len(found), 2.0 ** -UNIT_BITS)
+        for k in range(1, ORDER + 1):
+            gram = found & np.uint64(MASKS[k]) if k < ORDER else found
+            context, here = self._at(gram >> np.uint64(UNIT_BITS)), self._at(gram)
+            seen = self.total[context] > 0
+            p = np.where(seen, (self.own[here] + self.left[context] * p) / np.where(seen, self.total[context], 1), p)
+        return -np.log(p)
 
 
 def summary(cost: np.ndarray) -> tuple[float, ...]:
@@ -145,12 +173,12 @@ def summary(cost: np.ndarray) -> tuple[float, ...]:
 
 def _price(chunk: pa.Table, known: pa.Table) -> pa.Table:
     """Scores of a chunk's documents; null and empty texts have perplexity 1."""
-    docs, trusted, held = _texts(chunk) if len(chunk) else (chunk, np.empty(0, bool), np.empty(0, bool))
-    found = [grams(t or "") for t in docs["text"].to_pylist()]
-    packed = pa.array(np.concatenate([*found, np.empty(0, np.uint64)])).dictionary_encode()
-    cost = costs(packed.dictionary.to_numpy(), known)[packed.indices.to_numpy()]
-    ends = np.cumsum([len(f) for f in found])
-    scores = [summary(cost[end - len(f):end]) if len(f) else (1.0,) * len(SCORES) for f, end in zip(found, ends)]
+    docs, _, held = _texts(chunk)
+    prices, scores = Prices(known), []
+    for block in _blocks([t or "" for t in docs["text"].to_pylist()]):
+        packed = pa.array(np.concatenate(block)).dictionary_encode()
+        cost = prices.costs(packed.dictionary.to_numpy())[packed.indices.to_numpy()]
+        scores += [summary(part) if len(part) else (1.0,) * len(SCORES) for part in np.split(cost, np.cumsum([len(b) for b in block])[:-1])]
     table = docs.select(["id", "lang", "hash"]).append_column("held", pa.array(held))
     for name, column in zip(SCORES, zip(*scores) if scores else [()] * len(SCORES)):
         table = table.append_column(name, pa.array(column, pa.float64()))
@@ -160,15 +188,16 @@ def _price(chunk: pa.Table, known: pa.Table) -> pa.Table:
 def score(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """``id``, ``lang``, ``hash`` (of the text), ``held`` and the SCORES of each row."""
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).first()[0] or 0
-    # With fewer chunks than partitions Spark would deal the texts a second time.
-    chunks = max(math.ceil(size / CHUNK_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunks = max(1, math.ceil(size / CHUNK_BYTES))
+    # With fewer partitions than other shuffles have, Spark would deal the texts a second time.
+    partitions = max(chunks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("hash"), F.lit(False).alias("trusted"))
     marks = trusted.select(F.col(id_col).alias("id"), F.lit(None).cast(docs.schema[lang_col].dataType).alias("lang"),
                            F.lit(None).cast("string").alias("text"), F.lit(0).cast("long").alias("hash"),
                            F.lit(True).alias("trusted")).where("id is not null")
     place = F.pmod(F.when(F.col("id").isNull(), F.col("hash")).otherwise(F.xxhash64("id")), F.lit(chunks))
-    dealt = rows.union(marks).withColumn("chunk", place).repartition(chunks, "chunk")
+    dealt = rows.union(marks).withColumn("chunk", place).repartition(partitions, "chunk")
     found = dealt.groupBy("chunk").applyInArrow(_count, "chunk long, gram long, n long").repartition("gram")
     model = language_model(found.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")))
     known = found.select("gram", "chunk").join(model, "gram").select("chunk", "gram", *[
@@ -201,8 +230,9 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     scored = cut_lineage(score(docs, trusted, id_col, text_col, lang_col))
     held, limits = scored.where("held"), [_limit(c) for c in SCORES]
     common = held.agg(*limits).first()
-    by_lang = (held.where("lang is not null").groupBy("lang").agg(*limits, F.count("*").alias("n"))
-               .where(F.col("n") >= LEAST_HELD).drop("n"))
+    # Grouping by a struct makes the join below deal out both sides itself and split a language that most rows have.
+    by_lang = (held.where("lang is not null").groupBy(F.struct("lang").alias("own")).agg(*limits, F.count("*").alias("n"))
+               .where(F.col("n") >= LEAST_HELD).select("own.lang", *[f"{c}_limit" for c in SCORES]))
     own = {f"{c}_limit": F.coalesce(f"{c}_limit", F.lit(common[f"{c}_limit"]).cast("double"), F.lit(float("inf"))) for c in SCORES}
     within = [F.col(c) <= F.col(f"{c}_limit") for c in SCORES]
     return (scored.drop("held").join(by_lang, "lang", "left").withColumns(own)
