@@ -112,7 +112,7 @@ def language_model(counts: DataFrame) -> DataFrame:
     more follow from how many n-grams of the order occur 1 to 4 times.
     """
     gram = F.col("gram")
-    kinds = counts.select(F.explode(F.array(gram, *[_suffix(gram, k) for k in range(2, ORDER)])).alias("gram")).distinct()
+    kinds = counts.where("n > 0").select(F.explode(F.array(gram, *[_suffix(gram, k) for k in range(2, ORDER)])).alias("gram")).distinct()
     shorter = F.coalesce(*[F.when(F.shiftrightunsigned(gram, UNIT_BITS * k) != 0, _suffix(gram, k)) for k in range(ORDER - 1, 0, -1)])
     levels = counts.union(kinds.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))).withColumn("order", _order(gram))
     ones, twos, threes, fours = (F.count_if(F.col("n") == i) for i in range(1, 5))
@@ -198,8 +198,11 @@ def score(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, lang_
                            F.lit(True).alias("trusted")).where("id is not null")
     place = F.pmod(F.when(F.col("id").isNull(), F.col("hash")).otherwise(F.xxhash64("id")), F.lit(chunks))
     dealt = rows.union(marks).withColumn("chunk", place).repartition(partitions, "chunk")
-    found = dealt.groupBy("chunk").applyInArrow(_count, "chunk long, gram long, n long").repartition("gram")
-    model = language_model(found.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")))
+    # Columns that can't be null spare filters that would differ between the places where the counts are used. So Spark
+    # sees that these are the same and gathers them once.
+    found = dealt.groupBy("chunk").applyInArrow(_count, "chunk long, gram long, n long").select(
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("chunk", "gram", "n")])
+    model = language_model(found.where("n > 0").groupBy("gram").agg(F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("n")))
     known = found.select("gram", "chunk").join(model, "gram").select("chunk", "gram", *[
         F.col(c).cast("float").alias(c) for c in ("own", "total", "left")])
     kept = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("id", "lang", "hash"))
