@@ -52,15 +52,23 @@ def plain_decimal_regex() -> str:
     return r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
+
+
+def strip(c: str | Column) -> Column:
+    """Text without white space at its ends."""
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
+
+
 def parse_plain_number(c: str | Column) -> Column:
     """Parse text as a plain ASCII decimal after trimming; null otherwise."""
-    t = F.trim(col_(c))
+    t = strip(c)
     return F.when(t.rlike(plain_decimal_regex()), t.try_cast("double"))
 
 
 def normalise_type(c: str | Column) -> Column:
     """Trim, upper-case and turn '-' and ' ' into '_'."""
-    return F.translate(F.upper(F.trim(col_(c))), "- ", "__")
+    return F.translate(F.upper(strip(c)), "- ", "__")
 
 
 PAYMENT_TYPES = ("CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER")

@@ -197,6 +197,31 @@ def noise_guard(df: DataFrame, features: Sequence[str] = FEATURES,
     return df.withColumn("clipped_cells", total.cast("int")).withColumns(guarded)
 
 
+def deviation_guard(df: DataFrame, features: Sequence[str], bounds: Mapping[str, tuple[float, float]],
+                    deviations: float = 5.0) -> DataFrame:
+    """Non-finite values to 0, then clip features with ``bounds`` to those and all
+    others to their mean plus or minus some sample deviations.
+
+    Means and deviations are over all rows, after non-finite values became 0;
+    a zero or undefined deviation clips nothing. Adds ``clipped_cells``: how
+    many of the row's values changed.
+    """
+    finite = {c: finite_or(F.col(c).cast("double"), 0.0) for c in features}
+    free = [c for c in features if c not in bounds]
+    stats = df.agg(*[F.avg(finite[c]).alias(f"_mean_{c}") for c in free], *[F.stddev_samp(finite[c]).alias(f"_dev_{c}") for c in free])
+    guarded, changed = {}, []
+    for c in features:
+        if c in bounds:
+            guarded[c] = clip(finite[c], *bounds[c])
+        else:
+            mean, room = F.col(f"_mean_{c}"), deviations * F.col(f"_dev_{c}")
+            guarded[c] = F.when(room > 0, F.least(F.greatest(finite[c], mean - room), mean + room)).otherwise(finite[c])
+        x = F.col(c).cast("double")
+        changed.append(F.when(x.isNull() | ~is_finite(x) | (guarded[c] != x), 1).otherwise(0))
+    out = df.crossJoin(F.broadcast(stats)).withColumn("clipped_cells", sum(changed, F.lit(0)).cast("int"))
+    return out.withColumns(guarded).drop(*stats.columns)
+
+
 def mask_leaky(df: DataFrame, mode: str = "zero", features: Sequence[str] = FEATURES) -> DataFrame:
     """Model input as an array in model order without the leaky signal.
 

@@ -11,6 +11,7 @@ reported on test.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -279,14 +280,20 @@ def train_payment_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_bundle(fit_bundle(spark, data_dir), work_dir(spark, "payment-bundle"))
 
 
-def score_with_bundle(bundle: dict, feats: DataFrame, batch_key: str = "_batch") -> DataFrame:
+def score_with_bundle(bundle: dict, feats: DataFrame, batch_key: str = "_batch", hidden: Sequence[str] = (),
+                      use_health: bool = True) -> DataFrame:
     """Hybrid decision for feature rows (with split-payment flags).
 
     Guard, health per batch, scaling with the saved statistics, both model
-    paths and the five-way decision, with the audit text.
+    paths and the five-way decision, with the audit text. ``hidden`` features
+    are 0 for every model, windows included. Without ``use_health`` the saved
+    block threshold holds as it is.
     """
     g = ft.noise_guard(feats)
     health = ft_health(g, batch_key)
+    if not use_health:
+        health = health.withColumn("threshold_multiplier", F.lit(1.0))
+    g = g.withColumns({c: F.lit(0.0) for c in hidden})
     z = pr.apply_standard_scaler(g.select("txn_id", *ft.FEATURES), bundle["scaler"], ft.FEATURES, clip_sigma=4.0)
     z = z.select("txn_id", *[F.col(c).alias(f"z_{c}") for c in ft.FEATURES])
     m = cut_lineage(g.join(z, "txn_id"))
@@ -391,9 +398,10 @@ def fit_card_models(c: DataFrame) -> dict:
 
 
 def score_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card blend fitted on earlier rows; later rows labelled FRAUD or LEGIT."""
+    """Card blend fitted on earlier rows and saved; later rows labelled FRAUD or LEGIT."""
     c = card_frame(spark, data_dir)
     mods = fit_card_models(c)
+    write_card_models(spark, data_dir, mods, work_dir(spark, "card-bundle"))
     test = trees.score(mods["rf"], trees.score(mods["gb"], c.where(F.col("split") == "test"), "gb_prob"),
                        "rf_prob").withColumn("score", dc.blend())
     return test.select("card_txn_id", "score", dc.card_decision(F.col("score"), mods["threshold"]).alias("label"),
@@ -402,7 +410,11 @@ def score_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_card_bundle(spark: SparkSession, data_dir: str, path: str) -> dict:
     """Fit the card pair and save models, amount scaling, weights and threshold under ``path``."""
-    mods = fit_card_models(card_frame(spark, data_dir))
+    return write_card_models(spark, data_dir, fit_card_models(card_frame(spark, data_dir)), path)
+
+
+def write_card_models(spark: SparkSession, data_dir: str, mods: dict, path: str) -> dict:
+    """Save a fitted card pair with its amount scaling, weights and threshold; returns the latter as saved."""
     mods["gb"].write().overwrite().save(f"{path}/boosted_trees")
     mods["rf"].write().overwrite().save(f"{path}/random_forest")
     ft.card_amount_stats(distinct_cards(spark, data_dir)).write.mode("overwrite").parquet(f"{path}/amount_scaler")

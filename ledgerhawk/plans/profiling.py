@@ -92,6 +92,14 @@ def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.card_features(read_table(spark, data_dir, "card_txns"))
 
 
+def card_noise_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card model features made safe for scoring; components have no fixed bounds and are clipped at 5 deviations."""
+    feats = card_features(spark, data_dir)
+    names = [c for c in feats.columns if c not in ("card_txn_id", "isfraud")]
+    bounds = {"hour": (0.0, 23.0), "dayofweek": (0.0, 6.0), "is_weekend": (0.0, 1.0)}
+    return ft.deviation_guard(feats, names, bounds).select("card_txn_id", *names, "clipped_cells", "isfraud")
+
+
 def robust_scale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.robust_scale(pay.clean(spark, data_dir), ft.MONEY_COLUMNS)
 
