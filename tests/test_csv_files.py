@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerhawk.functions.columns import normalise_type, parse_plain_number
 from ledgerhawk.sources.csv_files import read_payment_files
 
 RAW = """namedest, TYPE ,Amount,step,nameOrig,oldbalanceOrig,newbalanceOrg,oldbalancedest,newbalancedest,txn_id,amount
@@ -21,3 +22,17 @@ def test_raw_and_unknown_layouts(spark, tmp_path):
     assert (first.hour, first.dayofweek, first.is_weekend, first.errorbalanceorig, first.errorbalancedest) == (6, 1, 0, 0, 0)
     assert (second.is_transfer, second.is_payment, second.is_weekend, second.time_since_last) == (1, 0, 1, 48)
     assert third.txn_id == 3 and not any(third[1:])
+
+
+def test_a_file_with_a_hundred_columns_is_read_in_full(spark, tmp_path):
+    """The values are made up."""
+    names = [f"note{i}" for i in range(95)] + ["txn_id", "step", "type", "nameorig", "namedest", "amount"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(["x"] * 95 + ["7", "3", "\tcash-out ", "C1", "C2", "12.5"]) + "\n")
+    row = read_payment_files(spark, str(tmp_path)).first()
+    assert (row.txn_id, row.layout, row.amount) == (7, "raw", 12.5)
+
+
+def test_white_space_is_trimmed(spark):
+    row = spark.createDataFrame([("\t12.5\n", "\u00a0cash-out\t")], "n string, t string").select(
+        parse_plain_number("n").alias("n"), normalise_type("t").alias("t")).first()
+    assert (row.n, row.t) == (12.5, "CASH_OUT")
