@@ -111,19 +111,24 @@ def balance_ratios(df: DataFrame) -> DataFrame:
 
 
 def account_velocity(df: DataFrame, key: str = "nameorig", block_rows: int = DEFAULT_BLOCK_ROWS,
-                     with_split_flags: bool = False) -> DataFrame:
+                     with_split_flags: bool = False, with_opening: bool = False) -> DataFrame:
     """Running count, sum and gap per sender, current row included.
 
     Adds tx_count_cumul = ln(1 + n), amount_cumul = ln(1 + max(0, s)),
     amt_vs_avg = amount / (s / n + 1e-6), time_since_last (48 for an
     account's first row, clipped to [0, 96]) and the raw ``tx_count``.
     With ``with_split_flags`` the same scan keeps the previous five rows
-    and also adds ``smurfing_flag``, ``drain`` and ``cv``.
+    and also adds ``smurfing_flag``, ``drain`` and ``cv``. With
+    ``with_opening`` each row names its account's count and total before the
+    given rows, ``rows_before`` and ``amount_before``.
     """
     trail_n = 5 if with_split_flags else 1
     cols = ["step", "amount", "oldbalanceorg"] if with_split_flags else ["step"]
     scanned = account_scan(df, key=key, sum_cols=["amount"], trail_n=trail_n, trail_cols=cols,
                            block_rows=block_rows)
+    if with_opening:
+        scanned = scanned.withColumns({"_n": F.col("_n") + F.col("rows_before"),
+                                       "_sum_amount": F.col("_sum_amount") + F.col("amount_before")})
     n = F.col("_n").cast("double")
     s = F.col("_sum_amount")
     out = scanned.withColumns({
@@ -141,17 +146,18 @@ def account_velocity(df: DataFrame, key: str = "nameorig", block_rows: int = DEF
 
 
 def payment_features(clean: DataFrame, key: str = "nameorig", block_rows: int = DEFAULT_BLOCK_ROWS,
-                     with_split_flags: bool = False) -> DataFrame:
+                     with_split_flags: bool = False, with_opening: bool = False) -> DataFrame:
     """The 18 model features per clean payment, plus ids and the label
-    (and the split-payment flag columns when asked for)."""
+    (and the split-payment flag columns when asked for). With ``with_opening``
+    accounts may have earlier rows than the given ones, see ``account_velocity``."""
     d = clean.select("txn_id", "nameorig", "step", "type", "amount",
                      *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MONEY_COLUMNS[1:]],
-                     "isfraud")
+                     "isfraud", *(["rows_before", "amount_before"] if with_opening else []))
     d = calendar_features(d)
     d = balance_errors(d)
     d = encode_type(d)
     d = balance_ratios(d)
-    d = account_velocity(d, key=key, block_rows=block_rows, with_split_flags=with_split_flags)
+    d = account_velocity(d, key=key, block_rows=block_rows, with_split_flags=with_split_flags, with_opening=with_opening)
     extra = ["smurfing_flag", "drain", "cv"] if with_split_flags else []
     return d.select("txn_id", "nameorig", "step", "amount", "oldbalanceorg", "newbalanceorig",
                     "oldbalancedest", "newbalancedest", "hour", "dayofweek", "is_weekend",
