@@ -122,20 +122,22 @@ def pick_best(df: DataFrame, metric: str, order: Sequence[Column]) -> DataFrame:
 
 
 def score_points(df: DataFrame, score: str = "score", label: str = "label",
-                 buckets: int = 1 << 16) -> DataFrame:
+                 buckets: int = 1 << 16, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score, in descending score order, with the
-    counts at that score and the cumulative counts of scores >= it.
+    counts at that score and the cumulative counts of scores >= it; each
+    ``by`` group has rows of its own.
 
     The distinct-score table is as large as the data's distinct scores, so
     its running sums use ordered buckets instead of a single-task window.
     Scores are expected in [0, 1]; other values fall into the end buckets.
     """
     y = F.col(label) == 1
-    pts = df.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("threshold")).agg(
+    pts = df.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("threshold")).agg(
         F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
     bucket = F.lit(buckets - 1) - F.least(F.greatest(
         F.floor(F.col("threshold") * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1))
-    out = ordered_positions(pts, bucket.cast("long"), [F.col("threshold").desc()], sum_cols=["pos", "neg"])
+    out = ordered_positions(pts, bucket.cast("long"), [F.col("threshold").desc()], sum_cols=["pos", "neg"],
+                            partition=by)
     return out.withColumnRenamed("_cum_pos", "cum_pos").withColumnRenamed("_cum_neg", "cum_neg").drop("_pos")
 
 
@@ -176,6 +178,23 @@ def pr_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataF
     return p.select("threshold", "precision", "recall").unionByName(end).crossJoin(F.broadcast(summary))
 
 
+def score_summary(df: DataFrame, t: float, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Per ``by`` group: confusion counts and rates at ``t``, ``roc_auc`` (null
+    without both classes) and ``average_precision``, from one table of distinct scores."""
+    caught = F.col("threshold") >= t
+    precision = ratio(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg"))
+    sums = score_points(df, score, label, by=by).groupBy(*by).agg(
+        F.sum("pos").alias("_P"), F.sum("neg").alias("_N"),
+        F.coalesce(F.sum(F.when(caught, F.col("pos"))), F.lit(0)).alias("tp"),
+        F.coalesce(F.sum(F.when(caught, F.col("neg"))), F.lit(0)).alias("fp"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2)).alias("_area"),
+        F.sum(F.col("pos") * precision).alias("_precision"))
+    counts = sums.withColumns({"fn": F.col("_P") - F.col("tp"), "tn": F.col("_N") - F.col("fp"),
+                               "roc_auc": F.try_divide("_area", F.col("_P").cast("double") * F.col("_N")),
+                               "average_precision": ratio(F.col("_precision"), F.col("_P"))})
+    return with_rates(counts).drop("_P", "_N", "_area", "_precision")
+
+
 def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     return roc_curve(df, score, label).select("auc").limit(1)
 

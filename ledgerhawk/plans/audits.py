@@ -46,10 +46,17 @@ def split_frauds(clean: DataFrame, parts: int = 5) -> DataFrame:
     return legit.unionByName(parts_df)
 
 
+def only_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows whose sender is among those of ``accounts``; a missing sender counts as one."""
+    wanted = accounts.select(F.col("nameorig").alias("_account"))
+    return rows.join(wanted, F.col("nameorig").eqNullSafe(F.col("_account")), "left_semi")
+
+
 def split_payment_audit(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
     """Per original fraud: whether any of its parts is flagged, and the
-    share of frauds that no part reveals."""
-    built = split_frauds(pay.clean(spark, data_dir), parts)
+    share of frauds that no part reveals. Only accounts with fraud are scanned."""
+    clean = pay.clean(spark, data_dir)
+    built = split_frauds(only_accounts(clean, clean.where(F.col("isfraud") == 1)), parts)
     flags = ft.payment_features(built.drop("origin"), with_split_flags=True).select("txn_id", "smurfing_flag")
     tagged = built.where(F.col("origin").isNotNull()).select("txn_id", "origin").join(flags, "txn_id")
     per = tagged.groupBy(F.col("origin").alias("txn_id")).agg(
@@ -91,8 +98,9 @@ def append_drain_bursts(clean: DataFrame, accounts: int = 500, min_balance: floa
 
 
 def account_drain_audit(spark: SparkSession, data_dir: str, accounts: int = 500) -> DataFrame:
-    """Per chosen account: how many of its five added transfers are flagged."""
+    """Per chosen account: how many of its five added transfers are flagged. Only these accounts are scanned."""
     built, added = append_drain_bursts(pay.clean(spark, data_dir), accounts)
-    flags = ft.payment_features(built, with_split_flags=True).select("txn_id", "smurfing_flag")
+    chosen = F.broadcast(added.select("nameorig").distinct())  # at most ``accounts`` rows
+    flags = ft.payment_features(only_accounts(built, chosen), with_split_flags=True).select("txn_id", "smurfing_flag")
     return added.join(flags, "txn_id").groupBy("nameorig").agg(
         F.sum(F.col("smurfing_flag").cast("int")).cast("int").alias("flagged"))

@@ -478,18 +478,8 @@ def compare_models(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFr
         F.struct(F.lit("gb").alias("model"), F.col("gb_prob").alias("s")),
         F.struct(F.lit("rf").alias("model"), F.col("rf_prob").alias("s")),
         F.struct(F.lit("blend").alias("model"), F.col("score").alias("s")))))
-    cnt = mt.with_rates(mt.confusion_counts(long, t, score="s", by=["model"]))
-    rocs = []
-    aps = []
-    for m in models:
-        one = long.where(F.col("model") == m)
-        rocs.append(mt.roc_curve(one, score="s").select(F.lit(m).alias("model"), "auc").limit(1))
-        aps.append(mt.pr_curve(one, score="s").select(F.lit(m).alias("model"), "average_precision").limit(1))
-    roc = rocs[0].unionByName(rocs[1]).unionByName(rocs[2])
-    ap = aps[0].unionByName(aps[1]).unionByName(aps[2])
-    allm = cnt.join(roc, "model", "left").join(ap, "model", "left")
+    allm = mt.score_summary(long, t, ["model"], score="s")
     metrics = ["precision", "recall", "f1", "f2", "fpr", "roc_auc", "average_precision"]
-    allm = allm.withColumnRenamed("auc", "roc_auc")
     long_m = allm.select("model", F.inline(F.array(*[
         F.struct(F.lit(mname).alias("metric"), F.col(mname).cast("double").alias("v")) for mname in metrics])))
     wide = long_m.groupBy("metric").pivot("model", models).agg(F.first("v"))
