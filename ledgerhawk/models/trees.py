@@ -2,8 +2,8 @@
 
 Class imbalance is handled with a weight column (positive weight
 negatives / positives for boosting, balanced weights for the forest), the
-weights come from one aggregate.  Full presets keep full training sizes; the
-jobs use small presets so that repeated refits stay quick.
+weights come from one aggregate.  Models are trained at full size; quick
+presets serve jobs that refit many times only to compare results.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def with_class_weights(df: DataFrame, label: str = "isfraud", mode: str = "balan
 
 def tree_pipeline(features: Sequence[str], kind: str = "gbt", preset: str | None = None, seed: int = 42,
                   label: str = "isfraud", weight: str | None = "_w") -> Pipeline:
-    params = dict(PRESETS[preset or f"{kind}_quick"])
+    params = dict(PRESETS[preset or f"{kind}_full"])
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
     common = dict(featuresCol="_features", labelCol=label, seed=seed, maxBins=64)
     if weight:

@@ -79,12 +79,12 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked importances of every feature, with all features and without the leaky ones."""
+    """Ranked importances of every feature in quick trees, with all features and without the leaky ones."""
     m = modelling_frame(spark, data_dir)
     safe = [c for c in ft.FEATURES if c not in ft.LEAKY_FEATURES]
     rows = []
     for variant, feats in (("all", ft.FEATURES), ("without_leaky", safe)):
-        model = _fit_split(m, "gbt", feats)
+        model = _fit_split(m, "gbt", feats, "gbt_quick")
         for rank, (f, v) in enumerate(trees.importances(model, feats), start=1):
             rows.append((variant, rank, f, v))
     return spark.createDataFrame(rows, "variant string, rank int, feature string, importance double")
@@ -95,11 +95,12 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per payment and feature with its Shapley value ``shap``, the
     feature's mean absolute value over all payments and its ``rank`` by that.
+    The trees are the quick ones, as the cost per row grows with their leaves.
     A payment's values and ``base`` add up to the boosted trees' margin.
     """
     m = modelling_frame(spark, data_dir)
     path = work_dir(spark, "explained-trees")
-    _fit_split(m, "gbt").stages[-1].write().save(path)
+    _fit_split(m, "gbt", preset="gbt_quick").stages[-1].write().save(path)
     leaves = shapley.load_leaves(spark, path)
     values = cut_lineage(m.select("txn_id", shapley.shapley_values(m, ft.FEATURES, leaves).alias("values")))
     names = F.array(*[F.lit(c) for c in ft.FEATURES])
@@ -212,9 +213,8 @@ def sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Bundle ----------------------------------------------------------------
 
-def fit_bundle(spark: SparkSession, data_dir: str) -> dict:
-    """Fit every component of the hybrid payment model on the training split."""
-    m = modelling_frame(spark, data_dir)
+def fit_detectors(m: DataFrame) -> dict:
+    """Fit the anomaly and sequence models on the training split; ``frame`` holds all rows with their scores."""
     legit = _legit_train(m)
     params = ae.fit_autoencoder(legit, SCALED)
     nodes = cut_lineage(iso.fit_isolation_forest(legit, SCALED, trees=100))
@@ -224,9 +224,18 @@ def fit_bundle(spark: SparkSession, data_dir: str) -> dict:
     stacked = cut_lineage(m.join(ae.score_autoencoder(m, params, SCALED), "txn_id")
                           .join(iso.score_isolation_forest(m, forest, SCALED), "txn_id")
                           .join(seq, "txn_id", "left").withColumn("seq_score", F.coalesce("seq_score", F.lit(0.0))))
+    return {"ae": params, "forest_nodes": nodes, "forest": forest, "seq_model": seq_model, "seq_name": seq_name,
+            "frame": stacked}
+
+
+def fit_bundle(spark: SparkSession, data_dir: str, size: str = "full") -> dict:
+    """Fit every component of the hybrid payment model on the training split, with ``full`` or ``quick`` trees."""
+    m = modelling_frame(spark, data_dir)
+    detectors = fit_detectors(m)
+    stacked = detectors["frame"]
     train = stacked.where(F.col("split") == "train")
-    gb = trees.fit_trees(train, STACKED, "gbt")
-    rf = trees.fit_trees(train, STACKED, "rf")
+    gb = trees.fit_trees(train, STACKED, "gbt", f"gbt_{size}")
+    rf = trees.fit_trees(train, STACKED, "rf", f"rf_{size}")
     legit_t = stacked.where((F.col("split") == "train") & (F.col("isfraud") == 0))
     th = {
         "ae_t": percentile_value(legit_t, "ae_error", 0.95),
@@ -240,8 +249,7 @@ def fit_bundle(spark: SparkSession, data_dir: str) -> dict:
     best = sw.orderBy(F.col("f2b").desc(), F.col("threshold").asc()).first()
     th["block"] = float(best["threshold"]) if best and best["f2b"] > 0 else 0.77
     stats = pr.fit_standard_scaler(m.where(F.col("split") == "train"), ft.FEATURES)
-    return {"scaler": stats, "ae": params, "forest_nodes": nodes, "forest": forest, "seq_model": seq_model,
-            "seq_name": seq_name, "gb": gb, "rf": rf, "thresholds": th, "frame": stacked}
+    return detectors | {"scaler": stats, "gb": gb, "rf": rf, "thresholds": th}
 
 
 def save_bundle(bundle: dict, path: str) -> DataFrame:
@@ -348,8 +356,7 @@ def score_payments_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 features plus autoencoder error (19) and sequence score (20),
     z-scored again with training statistics."""
-    b = fit_bundle(spark, data_dir)
-    s = b["frame"]
+    s = fit_detectors(modelling_frame(spark, data_dir))["frame"]
     stats = pr.fit_standard_scaler(s.where(F.col("split") == "train"), STACKED)
     z = pr.apply_standard_scaler(s.select("txn_id", "split", *STACKED), stats, STACKED, clip_sigma=None)
     return z.select("txn_id", "split", *STACKED)
@@ -384,12 +391,12 @@ def card_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lineage(pos.crossJoin(F.broadcast(n)).withColumn("split", split).drop("_n", "_pos"))
 
 
-def fit_card_models(c: DataFrame) -> dict:
-    """The model pair and its threshold; rows without a label are left out."""
+def fit_card_models(c: DataFrame, size: str = "full") -> dict:
+    """The model pair, with ``full`` or ``quick`` trees, and its threshold; rows without a label are left out."""
     c = c.where(F.col("isfraud").isNotNull())
     train = c.where(F.col("split") == "train")
-    gb = trees.fit_trees(train, CARD_FEATURES, "gbt")
-    rf = trees.fit_trees(train, CARD_FEATURES, "rf")
+    gb = trees.fit_trees(train, CARD_FEATURES, "gbt", f"gbt_{size}")
+    rf = trees.fit_trees(train, CARD_FEATURES, "rf", f"rf_{size}")
     val = trees.score(rf, trees.score(gb, c.where(F.col("split") == "validation"), "gb_prob"), "rf_prob")
     val = val.withColumn("score", dc.blend()).withColumn("label", F.col("isfraud"))
     sw = mt.threshold_sweep(val, mt.default_grid()).withColumn("f2b", mt.fbeta(F.col("precision"), F.col("recall"), 2))
@@ -408,9 +415,9 @@ def score_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                        "isfraud")
 
 
-def save_card_bundle(spark: SparkSession, data_dir: str, path: str) -> dict:
+def save_card_bundle(spark: SparkSession, data_dir: str, path: str, size: str = "full") -> dict:
     """Fit the card pair and save models, amount scaling, weights and threshold under ``path``."""
-    return write_card_models(spark, data_dir, fit_card_models(card_frame(spark, data_dir)), path)
+    return write_card_models(spark, data_dir, fit_card_models(card_frame(spark, data_dir), size), path)
 
 
 def write_card_models(spark: SparkSession, data_dir: str, mods: dict, path: str) -> dict:

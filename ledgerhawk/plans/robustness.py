@@ -5,7 +5,8 @@ on the chronological training split.  Each robustness audit builds all its
 perturbed copies of the test rows at once (the levels are exploded onto
 the rows and every draw is a seeded hash of the row and level), scores
 them in one pass and aggregates per level, so the cost is one scan however
-many levels are tried.
+many levels are tried.  Audits compare many fits with each other and so use
+the quick tree sizes.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ FEATS = ft.FEATURES
 
 def _scorer(m: DataFrame, feats: Sequence[str] = FEATS, rows: DataFrame | None = None):
     train = rows if rows is not None else m.where(F.col("split") == "train")
-    return trees.fit_trees(train, feats, "gbt")
+    return trees.fit_trees(train, feats, "gbt", "gbt_quick")
 
 
 def _rates(scored: DataFrame, by: Sequence[str], t: float = 0.5) -> DataFrame:
@@ -119,7 +120,7 @@ def training_size_curve(spark: SparkSession, data_dir: str,
     for frac in fractions:
         part = train.where(F.col("position") < int(n_train * frac))
         for kind in ("gbt", "rf"):
-            model = trees.fit_trees(part, FEATS, kind)
+            model = trees.fit_trees(part, FEATS, kind, f"{kind}_quick")
             scored = trees.score(model, _test(m).select("txn_id", "isfraud", *FEATS))
             r = _rates(scored, []).first()
             rows.append((float(frac), kind, int(n_train * frac), float(r["recall"]), float(r["precision"]),

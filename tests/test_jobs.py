@@ -77,6 +77,18 @@ def test_confusion_counts_by_hand(spark):
     assert abs(found.precision - 2 / 3) < 1e-12
 
 
+def test_score_summary_equals_the_curves_of_each_group(spark):
+    """Ties, a missing score, and a group without frauds."""
+    rows = [("a", 0.9, 1), ("a", 0.5, 0), ("a", 0.5, 1), ("a", 0.2, 0), ("a", 0.1, 1), ("a", None, 1), ("b", 0.7, 0), ("b", 0.1, 0)]
+    df = spark.createDataFrame(rows, "model string, score double, label int")
+    got = {r["model"]: r for r in mt.score_summary(df, 0.5, ["model"]).collect()}
+    one = df.where("model = 'a'")
+    assert abs(got["a"]["roc_auc"] - mt.roc_auc(one).first()[0]) < 1e-12
+    assert abs(got["a"]["average_precision"] - mt.average_precision(one).first()[0]) < 1e-12
+    assert [got["a"][c] for c in ("tp", "fp", "fn", "tn")] == [2, 1, 1, 1]
+    assert (got["b"]["roc_auc"], got["b"]["average_precision"], got["b"]["fp"]) == (None, 0.0, 1)
+
+
 def test_audit_csv_keeps_any_text(spark, tmp_path):
     texts = [None, "", " padded ", 'say "hi", twice', "two\nlines", "back\\slash\\", "é\t漢字", "#x", "'", '"', "null"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, note string")
@@ -97,7 +109,7 @@ def test_later_engines_block_no_less(spark, mid_dir):
 
 
 def test_saved_card_bundle_scores_rows_alone_and_together(spark, mid_dir, tmp_path):
-    models.save_card_bundle(spark, mid_dir, str(tmp_path))
+    models.save_card_bundle(spark, mid_dir, str(tmp_path), size="quick")
     card = spark.read.parquet(f"{mid_dir}/card_txns.parquet")
     together = models.score_with_card_bundle(spark, mid_dir, str(tmp_path))
     assert together.count() == card.count()

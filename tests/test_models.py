@@ -47,7 +47,7 @@ def test_autoencoder_error_is_higher_off_the_training_cloud(spark):
 
 def test_boosted_trees_separate_a_threshold_label(spark):
     df = _cloud(spark).withColumn("isfraud", (F.col("a") > 1.0).cast("int"))
-    model = trees.fit_trees(df, COLS, "gbt")
+    model = trees.fit_trees(df, COLS, "gbt", "gbt_quick")
     scored = trees.score(model, df)
     acc = scored.select(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("isfraud")).cast("double"))).first()[0]
     assert acc > 0.97
@@ -57,7 +57,7 @@ def test_boosted_trees_separate_a_threshold_label(spark):
 
 def test_saved_bundle_scores_like_the_fitted_one(spark, small_dir):
     from ledgerhawk.plans import models as mdl
-    bundle = mdl.fit_bundle(spark, small_dir)
+    bundle = mdl.fit_bundle(spark, small_dir, size="quick")
     path = mdl.work_dir(spark, "bundle-test")
     mdl.save_bundle(bundle, path)
     loaded = mdl.load_bundle(spark, path)
