@@ -12,6 +12,7 @@ from ledgerhawk.plans import payments as pay
 from ledgerhawk.plans import profiling as prof
 from ledgerhawk.plans import profiling_sql as prof_sql
 from ledgerhawk.plans import splits
+from ledgerhawk.plans import tracing
 from tests.conftest import duck
 from tests.test_payments import frame_equal
 
@@ -53,6 +54,7 @@ CASES = [
     (hist.session_summary, hist_sql.SESSION_SUMMARY_SQL, ["session_id"]),
     (hist.alert_queue, hist_sql.ALERT_QUEUE_SQL, ["id"]),
     (hist.export_audit_rows, hist_sql.AUDIT_ROWS_SQL, ["id"]),
+    (tracing.trace_fraud_money, tracing.TRACE_FRAUD_MONEY_SQL, ["account"]),
     (splits.time_order, prof_sql.TIME_ORDER_SQL, ["txn_id"]),
     (splits.cumulative_amount, prof_sql.CUMULATIVE_AMOUNT_SQL, ["txn_id"]),
     (splits.chronological_split, prof_sql.CHRONOLOGICAL_SPLIT_SQL, ["txn_id"]),
