@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.models import autoencoder as ae
@@ -41,9 +41,17 @@ STACKED = ft.FEATURES + ["ae_error", "seq_score"]
 
 def modelling_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, flags, split and scaled features, one row per transaction."""
-    feats = pay.features_with_flags(spark, data_dir)
+    return scaled_frame(split_frame(pay.features_with_flags(spark, data_dir)))
+
+
+def split_frame(feats: DataFrame) -> DataFrame:
+    """Guarded features with each row's position in time and its split."""
     split = sp.chronological_split(feats.select("txn_id", "step")).select("txn_id", "position", "split")
-    g = ft.noise_guard(feats).join(split, "txn_id")
+    return ft.noise_guard(feats).join(split, "txn_id")
+
+
+def scaled_frame(g: DataFrame) -> DataFrame:
+    """Split features with their z-scores by the training rows' statistics."""
     stats = pr.fit_standard_scaler(g.where(F.col("split") == "train"), ft.FEATURES)
     z = pr.apply_standard_scaler(g.select("txn_id", *ft.FEATURES), stats, ft.FEATURES, clip_sigma=4.0)
     z = z.select("txn_id", *[F.col(c).alias(f"z_{c}") for c in ft.FEATURES])
@@ -230,7 +238,11 @@ def fit_detectors(m: DataFrame) -> dict:
 
 def fit_bundle(spark: SparkSession, data_dir: str, size: str = "full") -> dict:
     """Fit every component of the hybrid payment model on the training split, with ``full`` or ``quick`` trees."""
-    m = modelling_frame(spark, data_dir)
+    return fit_bundle_to(modelling_frame(spark, data_dir), size)
+
+
+def fit_bundle_to(m: DataFrame, size: str = "full") -> dict:
+    """Fit a bundle to the training rows of a scaled frame, and its block threshold to the validation rows."""
     detectors = fit_detectors(m)
     stacked = detectors["frame"]
     train = stacked.where(F.col("split") == "train")
@@ -289,13 +301,14 @@ def train_payment_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_bundle(bundle: dict, feats: DataFrame, batch_key: str = "_batch", hidden: Sequence[str] = (),
-                      use_health: bool = True) -> DataFrame:
+                      use_health: bool = True, wanted: Column | None = None) -> DataFrame:
     """Hybrid decision for feature rows (with split-payment flags).
 
     Guard, health per batch, scaling with the saved statistics, both model
     paths and the five-way decision, with the audit text. ``hidden`` features
     are 0 for every model, windows included. Without ``use_health`` the saved
-    block threshold holds as it is.
+    block threshold holds as it is. Rows that aren't ``wanted`` only serve as
+    account history and get no decision.
     """
     g = ft.noise_guard(feats)
     health = ft_health(g, batch_key)
@@ -307,6 +320,9 @@ def score_with_bundle(bundle: dict, feats: DataFrame, batch_key: str = "_batch",
     m = cut_lineage(g.join(z, "txn_id"))
     seq_in = m.select("txn_id", "nameorig", "step", "isfraud", *[F.col(f"z_{c}").alias(c) for c in ft.FEATURES])
     w = sequence_windows(seq_in, mode="history").select("txn_id", array_to_vector(F.flatten("window")).alias("_seq"))
+    if wanted is not None:
+        m = m.where(wanted)
+        w = w.join(m.select("txn_id"), "txn_id", "left_semi")
     seq = bundle["seq_model"].transform(w).select("txn_id", vector_to_array("probability")[1].alias("seq_score"))
     s = (m.join(ae.score_autoencoder(m, bundle["ae"], SCALED), "txn_id")
          .join(iso.score_isolation_forest(m, bundle["forest"], SCALED), "txn_id")

@@ -12,6 +12,8 @@ the quick tree sizes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from ledgerhawk.models import trees
 from ledgerhawk.operators import features as ft
 from ledgerhawk.operators import metrics as mt
 from ledgerhawk.operators import sampling as sp
-from ledgerhawk.plans.models import modelling_frame
+from ledgerhawk.plans import payments as pay
+from ledgerhawk.plans.models import fit_bundle_to, modelling_frame, scaled_frame, score_with_bundle, split_frame
 from ledgerhawk.session import cut_lineage
 
 FEATS = ft.FEATURES
@@ -295,3 +298,45 @@ def score_uncertainty(spark: SparkSession, data_dir: str, passes: int = 30, nois
     return per.crossJoin(F.broadcast(cut)).select(
         "txn_id", "isfraud", "mean_score", "var_score", (F.col("var_score") > F.col("_cut")).alias("uncertain"))
 
+
+
+def detector_flags(thresholds: dict) -> dict[str, Column]:
+    """Which detectors of a bundle with these ``thresholds`` flag a row that it scored."""
+    flags = {
+        "blend": F.col("score") >= thresholds["block"],
+        "autoencoder": F.col("ae_score") >= thresholds["ae_t"],
+        "isolation_forest": F.col("iso_score") >= thresholds["iso_t"],
+        "sequence": F.col("seq_score") >= thresholds["seq_review"],
+        "split_rule": F.col("smurfing_flag"),
+    }
+    flags = {name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}
+    return flags | {"any": reduce(or_, flags.values())}
+
+
+def unseen_fraud_drill(spark: SparkSession, data_dir: str, size: str = "full") -> DataFrame:
+    """Would the detectors catch a kind of fraud that they never saw?
+
+    Frauds of senders with three or more of them are ``split``, others
+    ``single``. For each kind a bundle is trained without its frauds, and what
+    each detector then catches of them in the test split is counted, beside its
+    false alarms. A kind without frauds in the test split has rows with 0.
+    """
+    feats = pay.features_with_flags(spark, data_dir)
+    repeated = feats.where("isfraud = 1").groupBy("nameorig").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 3")
+    frauds = feats.where("isfraud = 1").select("txn_id", "nameorig").join(
+        repeated.withColumn("_repeated", F.lit(True)), "nameorig", "left").select(
+        "txn_id", F.when(F.col("_repeated"), F.lit("split")).otherwise(F.lit("single")).alias("kind"))
+    g = cut_lineage(split_frame(feats).join(frauds, "txn_id", "left").withColumn("_batch", F.lit(0)))
+    counts = []
+    for kind in ("split", "single"):
+        unseen = F.coalesce(F.col("kind") == kind, F.lit(False))
+        bundle = fit_bundle_to(scaled_frame(g.where(~unseen | (F.col("split") == "test"))), size)
+        scored = score_with_bundle(bundle, g.drop("clipped_cells"), use_health=False, wanted=(F.col("split") == "test") & (
+            unseen | (F.col("isfraud") == 0)))
+        fraud = F.col("isfraud") == 1
+        per = [F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("detector"), F.count_if(fraud).alias("frauds"),
+                        F.count_if(fraud & flag).alias("caught"), F.count_if(~fraud).alias("legitimate"),
+                        F.count_if(~fraud & flag).alias("false_alarms"))
+               for name, flag in detector_flags(bundle["thresholds"]).items()]
+        counts.append(cut_lineage(scored.agg(F.array(*per).alias("_rows")).select(F.inline("_rows"))))
+    return counts[0].unionByName(counts[1])
