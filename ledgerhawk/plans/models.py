@@ -236,16 +236,37 @@ def fit_detectors(m: DataFrame) -> dict:
             "frame": stacked}
 
 
-def fit_bundle(spark: SparkSession, data_dir: str, size: str = "full") -> dict:
+def with_synthetic_frauds(train: DataFrame, features: Sequence[str], ratio: float) -> DataFrame:
+    """Training rows plus synthetic frauds, enough to make frauds ``ratio`` of the legitimate rows.
+
+    They lie between neighbouring frauds; neighbours are found on z-scores, so
+    that amounts don't outweigh all other features.
+    """
+    stats = pr.fit_standard_scaler(train, features)
+    z = pr.apply_standard_scaler(train.select("txn_id", "isfraud", *features), stats, features, clip_sigma=None)
+    undo = {r["column"]: (r["mean"], r["scale"]) for r in stats.collect()}
+    made = sp.smote(z, features, ratio=ratio).select(
+        *[(F.col("features")[i] * undo[c][1] + undo[c][0]).alias(c) for i, c in enumerate(features)], "isfraud")
+    return train.select(*features, "isfraud").unionByName(made)
+
+
+def fit_bundle(spark: SparkSession, data_dir: str, size: str = "full", synthetic: float = 0.0) -> dict:
     """Fit every component of the hybrid payment model on the training split, with ``full`` or ``quick`` trees."""
-    return fit_bundle_to(modelling_frame(spark, data_dir), size)
+    return fit_bundle_to(modelling_frame(spark, data_dir), size, synthetic)
+
 
+def fit_bundle_to(m: DataFrame, size: str = "full", synthetic: float = 0.0) -> dict:
+    """Fit a bundle to the training rows of a scaled frame, and its block threshold to the validation rows.
 
-def fit_bundle_to(m: DataFrame, size: str = "full") -> dict:
-    """Fit a bundle to the training rows of a scaled frame, and its block threshold to the validation rows."""
+    With ``synthetic`` above 0, both tree models also learn from synthetic
+    frauds, enough to make frauds that share of the legitimate rows. Class
+    weights balance the rows in any case.
+    """
     detectors = fit_detectors(m)
     stacked = detectors["frame"]
     train = stacked.where(F.col("split") == "train")
+    if synthetic > 0:
+        train = cut_lineage(with_synthetic_frauds(train, STACKED, synthetic))
     gb = trees.fit_trees(train, STACKED, "gbt", f"gbt_{size}")
     rf = trees.fit_trees(train, STACKED, "rf", f"rf_{size}")
     legit_t = stacked.where((F.col("split") == "train") & (F.col("isfraud") == 0))
@@ -295,20 +316,21 @@ def load_bundle(spark: SparkSession, path: str) -> dict:
             "thresholds": manifest["thresholds"], "manifest": manifest}
 
 
-def train_payment_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the hybrid bundle; one row per saved component."""
-    return save_bundle(fit_bundle(spark, data_dir), work_dir(spark, "payment-bundle"))
+def train_payment_bundle(spark: SparkSession, data_dir: str, synthetic: float = 0.0) -> DataFrame:
+    """Fit and save the hybrid bundle, if asked with ``synthetic`` frauds; one row per saved component."""
+    return save_bundle(fit_bundle(spark, data_dir, synthetic=synthetic), work_dir(spark, "payment-bundle"))
 
 
 def score_with_bundle(bundle: dict, feats: DataFrame, batch_key: str = "_batch", hidden: Sequence[str] = (),
-                      use_health: bool = True, wanted: Column | None = None) -> DataFrame:
+                      use_health: bool = True, wanted: Column | None = None, window: str = "history") -> DataFrame:
     """Hybrid decision for feature rows (with split-payment flags).
 
     Guard, health per batch, scaling with the saved statistics, both model
     paths and the five-way decision, with the audit text. ``hidden`` features
     are 0 for every model, windows included. Without ``use_health`` the saved
     block threshold holds as it is. Rows that aren't ``wanted`` only serve as
-    account history and get no decision.
+    account history and get no decision. ``window`` is the mode of the
+    sequence windows; ``tiled`` suits rows without any history.
     """
     g = ft.noise_guard(feats)
     health = ft_health(g, batch_key)
@@ -319,7 +341,7 @@ def score_with_bundle(bundle: dict, feats: DataFrame, batch_key: str = "_batch",
     z = z.select("txn_id", *[F.col(c).alias(f"z_{c}") for c in ft.FEATURES])
     m = cut_lineage(g.join(z, "txn_id"))
     seq_in = m.select("txn_id", "nameorig", "step", "isfraud", *[F.col(f"z_{c}").alias(c) for c in ft.FEATURES])
-    w = sequence_windows(seq_in, mode="history").select("txn_id", array_to_vector(F.flatten("window")).alias("_seq"))
+    w = sequence_windows(seq_in, mode=window).select("txn_id", array_to_vector(F.flatten("window")).alias("_seq"))
     if wanted is not None:
         m = m.where(wanted)
         w = w.join(m.select("txn_id"), "txn_id", "left_semi")

@@ -55,6 +55,17 @@ def test_boosted_trees_separate_a_threshold_label(spark):
     assert top == "a"
 
 
+def test_synthetic_frauds_lie_between_frauds(spark):
+    from ledgerhawk.plans import models as mdl
+    frauds = [(i, 1, float(i % 2), 1e6 * i) for i in range(6)]
+    rows = spark.createDataFrame(frauds + [(i, 0, 5.0, 0.0) for i in range(6, 106)], "txn_id long, isfraud int, a double, b double")
+    got = mdl.with_synthetic_frauds(rows, ["a", "b"], ratio=0.2).toPandas()
+    made = got[got["isfraud"] == 1]
+    assert len(made) == 20 and (got["isfraud"] == 0).sum() == 100
+    assert made["a"].between(-1e-9, 1 + 1e-9).all() and made["b"].between(-1e-3, 5e6 + 1e-3).all()
+    assert made["b"].nunique() > 6
+
+
 def test_saved_bundle_scores_like_the_fitted_one(spark, small_dir):
     from ledgerhawk.plans import models as mdl
     bundle = mdl.fit_bundle(spark, small_dir, size="quick")
