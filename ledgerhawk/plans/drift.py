@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerhawk.operators import sampling as sp
 from ledgerhawk.operators.features import FEATURES
 from ledgerhawk.plans import payments as pay
-from ledgerhawk.session import cut_lineage
+from ledgerhawk.session import cut_lineage, work_dir
 
 TRAIN = -1
+RANGE_ROWS = 1 << 20
 
 
-def distribution_distance(values: DataFrame) -> DataFrame:
+def distribution_distance(values: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Each day's ``n``, means and largest gap ``ks`` between its and the training distribution.
 
     ``values`` has ``feature``, ``day`` (TRAIN for training rows) and ``value``.
     Equal values are counted first. The distinct ones are dealt into ordered
     ranges, and what lies in earlier ranges, a small table, is added to running
-    totals inside each. So no task holds all values of a feature. The gap can
-    only be largest at, or just below, a value of the day.
+    totals inside each. There is a range for every ``range_rows`` values, so that
+    tasks don't grow with the table. The gap can only be largest at, or just
+    below, a value of the day.
     """
+    ranges = -(-values.count() // range_rows) or 1
     counted = cut_lineage(values.groupBy("feature", "day", "value").agg(F.count("*").alias("n"))
-                          .repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()))
+                          .repartitionByRange(ranges, "feature", "value").withColumn("range", F.spark_partition_id()))
     train_n = F.when(F.col("day") == TRAIN, F.col("n")).otherwise(0)
     earlier = [Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
                for keys in (["feature"], ["feature", "day"])]
@@ -36,8 +41,9 @@ def distribution_distance(values: DataFrame) -> DataFrame:
 
     inside = Window.partitionBy("range", "feature")
     upto = F.sum(train_n).over(inside.orderBy("value"))
-    places = counted.withColumns({"train_upto": upto, "train_here": F.sum(train_n).over(Window.partitionBy("range", "feature", "value")),
-                                  "day_upto": F.sum("n").over(Window.partitionBy("range", "feature", "day").orderBy("value"))})
+    places = counted.repartition(ranges, "range", "feature").withColumns({
+        "train_upto": upto, "train_here": F.sum(train_n).over(Window.partitionBy("range", "feature", "value")),
+        "day_upto": F.sum("n").over(Window.partitionBy("range", "feature", "day").orderBy("value"))})
     rows = (places.where(F.col("day") != TRAIN).join(F.broadcast(train_before), ["feature", "range"])
             .join(F.broadcast(day_before), ["feature", "day", "range"])
             .join(F.broadcast(totals), ["feature", "day"]).join(F.broadcast(train), "feature"))
@@ -52,9 +58,17 @@ def distribution_distance(values: DataFrame) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str, digits: int = 4) -> DataFrame:
-    """Distance of each day's payment features from the training split, for all days after it."""
+    """Distance of each day's payment features from the training split, for all days after it.
+
+    The features are written once and read back column by column, so that a
+    task counts the values of one feature, not of all.
+    """
     feats = pay.build_payment_features(spark, data_dir)
     split = sp.chronological_split(feats.select("txn_id", "step")).select("txn_id", "split")
     day = F.when(F.col("split") == "train", TRAIN).otherwise(F.floor(F.col("step") / 24)).cast("int")
-    named = F.array(*[F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), digits).alias("value")) for c in FEATURES])
-    return distribution_distance(feats.join(split, "txn_id").select(day.alias("day"), F.inline(named)))
+    path = work_dir(spark, "daily-features")
+    feats.join(split, "txn_id").select(day.alias("day"), *[
+        F.round(F.col(c).cast("double"), digits).alias(c) for c in FEATURES]).write.parquet(path)
+    daily = spark.read.parquet(path)
+    return distribution_distance(reduce(DataFrame.unionAll, [
+        daily.select("day", F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES]))

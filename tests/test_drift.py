@@ -21,3 +21,11 @@ def test_distribution_distance(spark):
         gaps = np.abs(np.searchsorted(train, at, "right") / len(train) - np.searchsorted(own, at, "right") / len(own))
         assert r.n == len(own) and np.isclose(r.ks, gaps.max())
         assert np.isclose(r.train_mean, train.mean()) and np.isclose(r.day_mean, own.mean())
+
+
+def test_more_ranges_give_the_same_distances(spark):
+    rng = np.random.default_rng(7)
+    rows = [("a", int(d), float(v)) for d, v in zip(rng.choice([drift.TRAIN, 3, 4], 900), rng.normal(size=900).round(2))]
+    values = spark.createDataFrame(rows, "feature string, day int, value double")
+    few, many = (sorted(drift.distribution_distance(values, size).select("day", "n", "ks").collect()) for size in (10 ** 6, 40))
+    assert [r.n for r in few] == [r.n for r in many] and np.allclose([r.ks for r in few], [r.ks for r in many])
