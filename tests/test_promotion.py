@@ -48,7 +48,7 @@ def test_only_a_better_challenger_goes_live(spark, mid_dir, tmp_path, fixed_bund
 def test_a_failed_comparison_leaves_the_live_bundle(spark, mid_dir, tmp_path, fixed_bundles):
     promotion.go_live(spark, str(tmp_path), "older", 5)
     with pytest.raises(KeyError):
-        promotion.promote_payment_bundle(spark, small_dir, str(tmp_path))
+        promotion.promote_payment_bundle(spark, mid_dir, str(tmp_path))
     assert promotion.live_bundle(spark, str(tmp_path)) == "older"
 
 
