@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerhawk.models import trees
+from ledgerhawk.operators import sampling as sp
+from ledgerhawk.plans import models as mdl
 from ledgerhawk.plans import robustness as rob
 
 
@@ -36,3 +38,23 @@ def test_ablation_fits_each_feature_set_once(spark, monkeypatch):
     got = rob.feature_ablation(spark, "", max_removed=1).orderBy("removed").collect()
     assert fitted == [18, 17]
     assert [r["removed"] for r in got] == [0, 1] and got[0]["recall_change"] == 0
+
+
+def test_modelling_frame_derives_each_row_once(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def amount(i):
+        derived.add(1)
+        return float(i)
+
+    n = 200
+    rows = spark.range(n).select(F.col("id").alias("txn_id"), (F.col("id") * 7 % 40).cast("int").alias("step"),
+                                 (F.col("id") % 5 == 0).cast("int").alias("isfraud"))
+    feats = rows.withColumns({c: F.lit(1.0) for c in mdl.ft.FEATURES[1:]} | {"amount": amount.asNondeterministic()("txn_id")})
+    frame = mdl.scaled_frame(mdl.split_frame(feats))
+    got = {r["txn_id"]: (r["split"], r["z_amount"]) for r in frame.collect()}
+    assert derived.value == n
+    want = {r["txn_id"]: r["split"] for r in sp.chronological_split(rows).collect()}
+    assert {i: split for i, (split, _) in got.items()} == want
+    assert abs(sum(z for split, z in got.values() if split == "train")) < 1e-9
