@@ -58,3 +58,7 @@ def test_modelling_frame_derives_each_row_once(spark):
     want = {r["txn_id"]: r["split"] for r in sp.chronological_split(rows).collect()}
     assert {i: split for i, (split, _) in got.items()} == want
     assert abs(sum(z for split, z in got.values() if split == "train")) < 1e-9
+
+
+def test_forest_rows_remember_their_nodes():
+    assert trees.tree_pipeline(["a"], "rf").getStages()[-1].getCacheNodeIds()
