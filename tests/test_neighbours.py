@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerhawk.operators import sampling as sp
 
@@ -43,3 +44,11 @@ def test_synthetic_rows_lie_between_neighbours(spark):
         p, q = x[r.parent_txn_id], x[r.neighbour_txn_id]
         assert r.parent_txn_id != r.neighbour_txn_id < 12
         assert np.allclose(r.features, p + r.u * (q - p))
+
+
+def test_search_is_spread_by_the_number_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(sp, "TASK_VECTORS", 10)
+    members = spark.range(400).select(F.array(F.rand(1), F.rand(2)).alias("_x"), F.array("id").alias("_ids")).coalesce(1)
+    pairs = sp.neighbour_candidates(members.localCheckpoint(), 3)
+    used = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(used) > 20 and max(r["count"] for r in used) < sum(r["count"] for r in used) / 4
