@@ -30,6 +30,12 @@ def test_trees_learn_from_all_rows_in_few_partitions(spark, monkeypatch):
     assert trees.packed(spark.range(0, 1000, 1, 60), rows=50).rdd.getNumPartitions() == 20
 
 
+def test_few_training_rows_are_dealt_out_evenly(spark):
+    uneven = spark.range(0, 900, 1, 1).union(spark.range(900, 1000, 1, 20))
+    sizes = [len(part) for part in trees.packed(uneven).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 1.5 * 1000 / len(sizes)
+
+
 def test_ablation_fits_each_feature_set_once(spark, monkeypatch):
     fitted = []
     fit = trees.fit_trees
