@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 from pyspark.sql import functions as F
 
 from ledgerhawk.models import trees
@@ -36,6 +38,12 @@ def test_few_training_rows_are_dealt_out_evenly(spark):
     assert sum(sizes) == 1000 and max(sizes) <= 1.5 * 1000 / len(sizes)
 
 
+def test_both_models_of_a_pair_are_fitted_at_once(spark, monkeypatch):
+    together = Barrier(2, timeout=60)
+    monkeypatch.setattr(trees, "fit_trees", lambda train, feats, kind, preset: together.wait() >= 0 and (kind, preset))
+    assert trees.fit_pair(_rows(spark), rob.FEATS, "quick") == (("gbt", "gbt_quick"), ("rf", "rf_quick"))
+
+
 def test_ablation_fits_each_feature_set_once(spark, monkeypatch):
     fitted = []
     fit = trees.fit_trees
