@@ -53,7 +53,8 @@ class ReplaceCounts:
         self.report = report
 
     def __call__(self, counts: DataFrame, batch_id: int) -> None:
-        self.report(counts).coalesce(1).write.mode("overwrite").parquet(self.layout.output)
+        # repartition, as coalesce would put all partitions of the counts in one task
+        self.report(counts).repartition(1).write.mode("overwrite").parquet(self.layout.output)
 
 
 def _same(counts: DataFrame) -> DataFrame:
