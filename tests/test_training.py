@@ -44,6 +44,24 @@ def test_both_models_of_a_pair_are_fitted_at_once(spark, monkeypatch):
     assert trees.fit_pair(_rows(spark), rob.FEATS, "quick") == (("gbt", "gbt_quick"), ("rf", "rf_quick"))
 
 
+def test_detectors_are_fitted_at_once(spark, monkeypatch):
+    together = Barrier(3, timeout=60)
+    frame = _rows(spark).withColumns({z: F.lit(0.0) for z in mdl.SCALED})
+    fixed = lambda out: lambda m, *args: m.select("txn_id", F.lit(0.5).alias(out))
+    windows = frame.limit(0).select("txn_id", F.array(F.lit(0.0), F.lit(0.5)).alias("probability"))
+    model = type("Fixed", (), {"transform": lambda self, w: w})()
+    monkeypatch.setattr(mdl, "vector_to_array", F.col)
+    monkeypatch.setattr(mdl.ae, "fit_autoencoder", lambda *args: together.wait() >= 0 and "weights")
+    monkeypatch.setattr(mdl.iso, "fit_isolation_forest", lambda *args, trees: together.wait() >= 0 and frame.limit(1))
+    monkeypatch.setattr(mdl.iso, "forest_arrays", lambda nodes: "forest")
+    monkeypatch.setattr(mdl, "fit_sequence_model", lambda m: together.wait() >= 0 and ("gbt", model, windows))
+    monkeypatch.setattr(mdl.ae, "score_autoencoder", fixed("ae_error"))
+    monkeypatch.setattr(mdl.iso, "score_isolation_forest", fixed("iso_score"))
+    got = mdl.fit_detectors(frame)
+    assert (got["ae"], got["forest"], got["seq_name"]) == ("weights", "forest", "gbt")
+    assert got["frame"].where("ae_error = 0.5 AND iso_score = 0.5 AND seq_score = 0").count() == 600
+
+
 def test_ablation_fits_each_feature_set_once(spark, monkeypatch):
     fitted = []
     fit = trees.fit_trees
