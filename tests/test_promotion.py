@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,15 @@ def test_only_a_better_challenger_goes_live(spark, mid_dir, tmp_path, fixed_bund
         assert got["challenger"]["tp"] == got["challenger"]["frauds"] > 0
 
 
+def test_first_two_bundles_are_trained_at_once(spark, mid_dir, tmp_path, fixed_bundles, monkeypatch):
+    together = Barrier(2, timeout=60)
+    monkeypatch.setattr(promotion, "train_on_first", lambda spark, feats, rows, size: together.wait() >= 0 and str(rows))
+    n = pay.clean(spark, mid_dir).count()
+    fixed_bundles.update({str(n // 2): True, str(n * 85 // 100): True})
+    promotion.promote_payment_bundle(spark, mid_dir, str(tmp_path))
+    assert promotion.live_bundle(spark, str(tmp_path)) == str(n // 2)
+
+
 def test_a_failed_comparison_leaves_the_live_bundle(spark, mid_dir, tmp_path, fixed_bundles):
     promotion.go_live(spark, str(tmp_path), "older", 5)
     with pytest.raises(KeyError):
